@@ -5,9 +5,22 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.sources.raw import read_raw_tables
+from starforge.sources.warehouse import Warehouse
+
+# Session settings that fix one run's clock and where its tables go.
+LOADED_AT_CONF = "starforge.run.loadedAt"
+AS_OF_CONF = "starforge.run.asOf"
+WAREHOUSE_CONF = "starforge.warehouse.root"
+
+
+def _conf(spark: SparkSession, key: str) -> str | None:
+    value = spark.conf.get(key, None)
+    return value or None
 
 
 @dataclass
@@ -22,6 +35,7 @@ class RunContext:
     raw: dict[str, DataFrame]
     loaded_at: dt.datetime
     as_of: dt.date
+    warehouse: Warehouse | None = None
     _memo: dict = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -35,12 +49,63 @@ class RunContext:
         now = dt.datetime.now().replace(microsecond=0)
         return cls(spark, read_raw_tables(spark, source_dir), loaded_at or now, as_of or now.date())
 
+    @classmethod
+    def from_session(cls, spark: SparkSession, source_dir: str) -> RunContext:
+        """A run over ``source_dir`` whose clock and warehouse come from the session settings.
+
+        ``starforge.run.loadedAt`` (``yyyy-MM-dd HH:mm:ss``) and
+        ``starforge.run.asOf`` (``yyyy-MM-dd``) default to the current time;
+        ``starforge.warehouse.root`` defaults to a folder under
+        ``spark.sql.warehouse.dir`` named after the source folder.
+        """
+        loaded = _conf(spark, LOADED_AT_CONF)
+        as_of = _conf(spark, AS_OF_CONF)
+        loaded_at = dt.datetime.fromisoformat(loaded) if loaded else dt.datetime.now().replace(microsecond=0)
+        as_of_date = dt.date.fromisoformat(as_of) if as_of else loaded_at.date()
+        root = _conf(spark, WAREHOUSE_CONF)
+        if root is None:
+            base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            root = f"{base}/starforge/{os.path.basename(source_dir.rstrip('/'))}"
+        return cls(spark, read_raw_tables(spark, source_dir), loaded_at, as_of_date, Warehouse(spark, root))
+
     def memo(self, key: str, build):
         """Build a DataFrame once per run and reuse the same plan."""
         if key not in self._memo:
             self._memo[key] = build()
         return self._memo[key]
 
+    def silver(self, table: str) -> DataFrame:
+        """The cleansed plan of one extract (not written)."""
+        from starforge.plans.silver import build_silver_table
+
+        return self.memo(f"silver:{table}", lambda: build_silver_table(table, self.raw, self.loaded_at, self.as_of))
+
+    def dim_customers(self) -> DataFrame:
+        from starforge.plans.gold import build_dim_customers
+
+        return self.memo(
+            "gold:dim_customers",
+            lambda: build_dim_customers(
+                self.silver("crm_cust_info"), self.silver("erp_cust_az12"), self.silver("erp_loc_a101")
+            ),
+        )
+
+    def dim_products(self) -> DataFrame:
+        from starforge.plans.gold import build_dim_products
+
+        return self.memo(
+            "gold:dim_products",
+            lambda: build_dim_products(self.silver("crm_prd_info"), self.silver("erp_px_cat_g1v2")),
+        )
+
+    def fact_sales(self) -> DataFrame:
+        from starforge.plans.gold import build_fact_sales
+
+        return self.memo(
+            "gold:fact_sales",
+            lambda: build_fact_sales(self.silver("crm_sales_details"), self.dim_products(), self.dim_customers()),
+        )
+
 
 def render_sql(sql: str, loaded_at: dt.datetime, as_of: dt.date) -> str:
     """Fill a reference query's run parameters."""

@@ -304,13 +304,26 @@ SELECT trim(sls_ord_num, ' ') AS sls_ord_num,
 FROM crm_sales_details
 """
 
+def build_silver_table(
+    table: str, raw: dict[str, DataFrame], loaded_at: dt.datetime, as_of: dt.date
+) -> DataFrame:
+    """The silver plan of one table."""
+    source = raw[table]
+    if table == "crm_cust_info":
+        return clean_customers(source, loaded_at)
+    if table == "crm_prd_info":
+        return clean_products(source, loaded_at)
+    if table == "crm_sales_details":
+        return clean_sales(source, loaded_at)
+    if table == "erp_cust_az12":
+        return clean_demographics(source, loaded_at, as_of)
+    if table == "erp_loc_a101":
+        return clean_locations(source, loaded_at)
+    if table == "erp_px_cat_g1v2":
+        return clean_categories(source, loaded_at)
+    raise KeyError(table)
+
+
 def build_silver(raw: dict[str, DataFrame], loaded_at: dt.datetime, as_of: dt.date) -> dict[str, DataFrame]:
     """All six silver plans of one run, keyed by table name; none depends on another."""
-    return {
-        "crm_cust_info": clean_customers(raw["crm_cust_info"], loaded_at),
-        "crm_prd_info": clean_products(raw["crm_prd_info"], loaded_at),
-        "crm_sales_details": clean_sales(raw["crm_sales_details"], loaded_at),
-        "erp_cust_az12": clean_demographics(raw["erp_cust_az12"], loaded_at, as_of),
-        "erp_loc_a101": clean_locations(raw["erp_loc_a101"], loaded_at),
-        "erp_px_cat_g1v2": clean_categories(raw["erp_px_cat_g1v2"], loaded_at),
-    }
+    return {t: build_silver_table(t, raw, loaded_at, as_of) for t in raw}

@@ -97,29 +97,30 @@ def current_products_with_categories(products: DataFrame, categories: DataFrame)
 
 
 # Start date (NULL first), then product key; the rest only fixes the order of ties.
-PRODUCT_ORDER = [
-    F.col("start_date").asc_nulls_first(),
-    F.col("product_key").asc_nulls_first(),
-    *[
-        F.col(c).asc_nulls_first()
-        for c in (
-            "product_id",
-            "category_id",
-            "category",
-            "subcategory",
-            "maintenance",
-            "product_name",
-            "product_cost",
-            "product_line",
-        )
-    ],
-]
+def product_order() -> list:
+    return [
+        F.col("start_date").asc_nulls_first(),
+        F.col("product_key").asc_nulls_first(),
+        *[
+            F.col(c).asc_nulls_first()
+            for c in (
+                "product_id",
+                "category_id",
+                "category",
+                "subcategory",
+                "maintenance",
+                "product_name",
+                "product_cost",
+                "product_line",
+            )
+        ],
+    ]
 
 
 def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with category attributes, numbered 1..N by start date and key."""
     keyed = assign_surrogate_key(
-        current_products_with_categories(products, categories), PRODUCT_ORDER, "product_number"
+        current_products_with_categories(products, categories), product_order(), "product_number"
     )
     return _conform(keyed, "dim_products")
 

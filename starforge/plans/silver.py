@@ -62,17 +62,18 @@ def parse_customers(raw: DataFrame) -> DataFrame:
 
 # The newest create date wins and a missing date loses; the remaining columns
 # only order rows tied on the date, so reruns keep the same row.
-CUSTOMER_ORDER = [
-    F.col("cst_create_date").desc_nulls_last(),
-    *[
-        F.col(c).asc_nulls_last()
-        for c in ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
-    ],
-]
+def customer_order() -> list[Column]:
+    return [
+        F.col("cst_create_date").desc_nulls_last(),
+        *[
+            F.col(c).asc_nulls_last()
+            for c in ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
+        ],
+    ]
 
 def clean_customers(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """One row per readable customer id: the newest record, names trimmed, codes decoded."""
-    latest = latest_per_key(parse_customers(raw), ["cst_id"], CUSTOMER_ORDER)
+    latest = latest_per_key(parse_customers(raw), ["cst_id"], customer_order())
     return _conform(latest.select("*", load_time(loaded_at)), "crm_cust_info")
 
 _CUSTOMER_ORDER_SQL = (

@@ -28,7 +28,11 @@ def build_session(master: str | None = None, app_name: str = "starforge", **conf
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The reliable checkpoint folder, taken from ``spark.checkpoint.dir`` when not set on the context yet."""
+    """The reliable checkpoint folder of the session.
+
+    Taken from ``spark.checkpoint.dir`` when the context has none yet; without
+    that setting, a ``_checkpoints`` folder under ``spark.sql.warehouse.dir``.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -40,8 +44,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:  # the key is simply absent
             configured = None
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        # The warehouse folder is shared by every executor, so lineage cuts can live beside the tables.
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

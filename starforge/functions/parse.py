@@ -34,7 +34,9 @@ def parse_iso_date(col: Column, prefix: bool = True) -> Column:
     t = F.trim(col)
     if prefix:
         t = F.substring(t, 1, 10)
-    return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
+    # Behind the pattern guard, Spark's own date cast reads exactly yyyy-MM-dd and
+    # rejects impossible days, without a formatter per value.
+    return F.when(t.rlike(_ISO_DATE), t.try_cast("date"))
 
 
 def parse_compact_date(col: Column, trim_leading: bool = False) -> Column:
@@ -43,4 +45,5 @@ def parse_compact_date(col: Column, trim_leading: bool = False) -> Column:
     Trailing spaces are ignored; leading spaces too when ``trim_leading``.
     """
     t = F.trim(col) if trim_leading else F.rtrim(col)
-    return F.when(t.rlike(_COMPACT_DATE), F.try_to_date(t, "yyyyMMdd"))
+    iso = F.concat(F.substring(t, 1, 4), F.lit("-"), F.substring(t, 5, 2), F.lit("-"), F.substring(t, 7, 2))
+    return F.when(t.rlike(_COMPACT_DATE), iso.try_cast("date"))

@@ -60,8 +60,7 @@ def build_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write both dimensions and the fact of one run, so keys agree, and return the fact."""
     run = RunContext.from_session(spark, source_dir)
-    refresh.refresh_gold(run)
-    return run.warehouse.read("gold", "fact_sales")
+    return refresh.write_gold_layer(run)["fact_sales"]
 
 
 # Quality checks (read only).

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.session import checkpoint_root
+from starforge.session import materialize
 
 
 def bipartite_components(links: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
@@ -16,16 +16,16 @@ def bipartite_components(links: DataFrame, left: str, right: str) -> tuple[DataF
     neighbours, then each right node the smallest label of its left neighbours.
     The loop ends when no label drops, which takes about half the component
     diameter in rounds. Each round is two joins and two grouped minimums (map-side
-    combined); the labels are checkpointed every round so the lineage stays
+    combined); the labels are written to the checkpoint folder every round so the lineage stays
     short and a lost executor replays one round, not all of them.
 
     Returns ``(right_labels, left_labels)`` with columns ``(node, label)``.
     """
-    checkpoint_root(links.sparkSession)
     edges = links.select(F.col(left).alias("l"), F.col(right).alias("r")).where(
         F.col("l").isNotNull() & F.col("r").isNotNull()
-    ).distinct().checkpoint(eager=True)
-    labels = edges.select(F.col("r").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    ).distinct()
+    edges = materialize(edges, "component-links")
+    labels = materialize(edges.select(F.col("r").alias("node")).distinct().withColumn("label", F.col("node")), "component-labels")
     while True:
         left_labels = (
             edges.join(labels.withColumnRenamed("node", "r"), "r")
@@ -39,7 +39,8 @@ def bipartite_components(links: DataFrame, left: str, right: str) -> tuple[DataF
         )
         merged = labels.join(proposed, "node", "left").select(
             "node", F.least("label", F.coalesce("proposed", "label")).alias("label"), (F.col("proposed") < F.col("label")).alias("__dropped")
-        ).checkpoint(eager=True)
+        )
+        merged = materialize(merged, "component-labels")
         changed = merged.where(F.col("__dropped")).limit(1).count()
         labels = merged.drop("__dropped")
         if changed == 0:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.session import checkpoint_root
+from starforge.session import materialize
 
 _PART = "__part"
 _POS = "__pos"
@@ -20,14 +20,13 @@ def running_sum(df: DataFrame, order_by: Sequence[Column], value: str, name: str
     shifted by the totals of all earlier partitions (a table with one row per
     partition). Order ``by`` a unique key for a deterministic result.
     """
-    checkpoint_root(df.sparkSession)
     positioned = (
         df.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    positioned = materialize(positioned, "running-sum")
     totals = positioned.groupBy(_PART).agg(F.sum(value).alias("__t"))
     # One row per partition: small by construction.
     offsets = totals.select(

@@ -4,9 +4,9 @@ A global ``row_number`` over an unpartitioned window sends every row to a
 single partition. Instead the rows are range-partitioned and sorted on the
 ordering columns, each row records its partition and position, and the small
 table of per-partition counts gives each partition its starting offset. The
-positioned rows are checkpointed to the shared checkpoint folder first, so the
+positioned rows are written once to the shared checkpoint folder, so the
 counts and the numbered rows come from one materialisation even when a task is
-retried.
+retried or an executor is lost.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.session import checkpoint_root
+from starforge.session import materialize
 
 _PART = "__part"
 _POS = "__pos"
@@ -29,14 +29,13 @@ def assign_surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str) -
     ``order_by`` should identify rows uniquely for the numbering to be the same
     on every run; ties are numbered in an arbitrary but consistent order.
     """
-    checkpoint_root(df.sparkSession)
     positioned = (
         df.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("bigint"), 33))
-        .checkpoint(eager=True)
     )
+    positioned = materialize(positioned, "surrogate-key")
     counts = positioned.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: small by construction, so the running sum may use one task.
     offsets = counts.select(

@@ -74,6 +74,11 @@ class RunContext:
             self._memo[key] = build()
         return self._memo[key]
 
+    def adopt(self, layer: str, tables: dict[str, DataFrame]) -> None:
+        """Use written tables for the rest of the run instead of recomputing their plans."""
+        for name, df in tables.items():
+            self._memo[f"{layer}:{name}"] = df
+
     def silver(self, table: str) -> DataFrame:
         """The cleansed plan of one extract (not written)."""
         from starforge.plans.silver import build_silver_table

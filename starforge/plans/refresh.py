@@ -146,10 +146,17 @@ def clean_categories(run: RunContext) -> DataFrame:
     return write_silver(run, "erp_px_cat_g1v2")
 
 
+def write_silver_layer(run: RunContext) -> dict[str, DataFrame]:
+    """Write all six silver tables; the run reads the written tables from then on."""
+    written = {t: write_silver(run, t) for t in RAW_TABLES}
+    run.adopt("silver", written)
+    return written
+
+
 def refresh_silver(run: RunContext) -> DataFrame:
     """Rewrite all six silver tables with one load time and as-of date; returns rows per table."""
-    counts = [(t, write_silver(run, t).count()) for t in RAW_TABLES]
-    return _counts(run.spark, counts)
+    written = write_silver_layer(run)
+    return _counts(run.spark, [(t, written[t].count()) for t in RAW_TABLES])
 
 
 def typed_load_tables(run: RunContext) -> DataFrame:
@@ -168,24 +175,33 @@ def customer_lookup(run: RunContext, customer_id: int = 10001) -> DataFrame:
 # ---------------------------------------------------------------- gold
 
 
-def refresh_gold(run: RunContext, silver: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Rebuild both dimensions and the fact from one silver snapshot and publish them by name.
+def write_gold_layer(run: RunContext) -> dict[str, DataFrame]:
+    """Write both dimensions, then the fact joined to the written keys, and publish all three by name.
 
-    The dimensions are written first and the fact joins the written keys, so
-    the fact's surrogate keys are exactly those of the dimensions beside it.
+    The run reads the written tables from then on, so the fact's surrogate keys
+    are exactly those of the dimensions beside it.
     """
     from starforge.plans.gold import build_dim_customers, build_dim_products, build_fact_sales
 
-    s = silver or {t: run.silver(t) for t in RAW_TABLES}
     wh = run.warehouse
     dim_c = wh.write(
-        "gold", "dim_customers", build_dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+        "gold",
+        "dim_customers",
+        build_dim_customers(run.silver("crm_cust_info"), run.silver("erp_cust_az12"), run.silver("erp_loc_a101")),
     )
-    dim_p = wh.write("gold", "dim_products", build_dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]))
-    fact = wh.write("gold", "fact_sales", build_fact_sales(s["crm_sales_details"], dim_p, dim_c))
+    dim_p = wh.write("gold", "dim_products", build_dim_products(run.silver("crm_prd_info"), run.silver("erp_px_cat_g1v2")))
+    fact = wh.write("gold", "fact_sales", build_fact_sales(run.silver("crm_sales_details"), dim_p, dim_c))
     for name in GOLD_TABLES:
         wh.publish(name)
-    return _counts(run.spark, [("dim_customers", dim_c.count()), ("dim_products", dim_p.count()), ("fact_sales", fact.count())])
+    written = {"dim_customers": dim_c, "dim_products": dim_p, "fact_sales": fact}
+    run.adopt("gold", written)
+    return written
+
+
+def refresh_gold(run: RunContext) -> DataFrame:
+    """Rebuild both dimensions and the fact from one silver snapshot and publish them by name."""
+    written = write_gold_layer(run)
+    return _counts(run.spark, [(name, written[name].count()) for name in GOLD_TABLES])
 
 
 # ---------------------------------------------------------------- check suite
@@ -211,12 +227,17 @@ CHECKS = {
 }
 
 
-def quality_check_suite(run: RunContext) -> DataFrame:
+def quality_check_suite(run: RunContext, refresh_layers: bool = True) -> DataFrame:
     """Violation counts of every check in one job, kept in the ``quality_checks`` table with the load time.
 
-    Each check becomes a one-row aggregate and the rows are unioned, so Spark
-    runs all checks in a single job and no violating row leaves the executors.
+    With ``refresh_layers`` the silver and gold tables are rewritten first and
+    the checks read the written tables, so no cleansing rule runs twice. Each
+    check becomes a one-row aggregate and the rows are unioned, so Spark runs
+    all checks in a single job and no violating row leaves the executors.
     """
+    if refresh_layers:
+        write_silver_layer(run)
+        write_gold_layer(run)
     parts = []
     for name, check in CHECKS.items():
         found = check(run)
@@ -251,16 +272,12 @@ def warehouse_refresh(
     landed = land_raw_extracts(spark, extract_paths, warehouse)
     raw = {t: warehouse.read("raw", t) for t in RAW_TABLES}
     run = RunContext(spark, raw, loaded_at, as_of, warehouse)
-    silver_counts = []
-    written = {}
-    for t in RAW_TABLES:
-        written[t] = write_silver(run, t)
-        silver_counts.append((t, written[t].count()))
-    gold_counts = refresh_gold(run, written).collect()
-    quality_check_suite(run).collect()
+    silver = write_silver_layer(run)
+    gold = write_gold_layer(run)
+    quality_check_suite(run, refresh_layers=False).collect()
     rows = [("raw", r["table_name"], r["rows_landed"]) for r in landed.collect()]
-    rows += [("silver", t, n) for t, n in silver_counts]
-    rows += [("gold", r["table_name"], r["row_count"]) for r in gold_counts]
+    rows += [("silver", t, silver[t].count()) for t in RAW_TABLES]
+    rows += [("gold", t, gold[t].count()) for t in GOLD_TABLES]
     schema = StructType(
         [StructField("layer", StringType()), StructField("table_name", StringType()), StructField("row_count", LongType())]
     )

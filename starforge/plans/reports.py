@@ -526,16 +526,43 @@ SELECT cat_id, prd_key, prd_start_dt, prd_cost, previous_cost, prd_cost - previo
 # ---------------------------------------------------------------- star-schema reports
 
 
+def _fact_lines(run: RunContext, *product_cols: str) -> DataFrame:
+    """The fact's rows without surrogate numbers: each cleansed line once per current product row.
+
+    A line joins every current product row of its product key (or none), just
+    as the fact does, so row counts and sums equal the fact's. Surrogate keys
+    only relabel dimension rows one-to-one, so reports can join on the natural
+    keys and skip the numbering passes.
+    """
+    from starforge.plans.gold import current_products_with_categories
+
+    sales = run.silver("crm_sales_details").select(
+        F.col("sls_ord_num").alias("order_number"),
+        "sls_prd_key",
+        "sls_cust_id",
+        F.col("sls_ord_dt").alias("order_date"),
+        F.col("sls_sales").alias("sales_amount"),
+        F.col("sls_quantity").alias("quantity"),
+    )
+    products = current_products_with_categories(run.silver("crm_prd_info"), run.silver("erp_px_cat_g1v2"))
+    prod = products.select(F.col("product_key").alias("__pk"), *product_cols)
+    return sales.join(prod, sales["sls_prd_key"] == prod["__pk"], "left").drop("__pk")
+
+
 def _fact_with_customers(run: RunContext, *cols: str) -> DataFrame:
-    fact = run.fact_sales()
-    dim = run.dim_customers().select(F.col("customer_key").alias("__ck"), *cols)
-    return fact.join(dim, fact["customer_key"] == dim["__ck"], "left")
+    """Fact rows with customer dimension attributes; ``customer_key`` is the matched customer's id."""
+    from starforge.plans.gold import integrate_customers
+
+    lines = _fact_lines(run)
+    customers = integrate_customers(
+        run.silver("crm_cust_info"), run.silver("erp_cust_az12"), run.silver("erp_loc_a101")
+    ).select(F.col("customer_id").alias("customer_key"), *cols)
+    return lines.join(customers, lines["sls_cust_id"] == customers["customer_key"], "left")
 
 
 def _fact_with_products(run: RunContext, *cols: str) -> DataFrame:
-    fact = run.fact_sales()
-    dim = run.dim_products().select(F.col("product_number").alias("__pn"), *cols)
-    return fact.join(dim, fact["product_number"] == dim["__pn"], "left")
+    """Fact rows with the attributes of the product row each was matched to."""
+    return _fact_lines(run, *cols)
 
 
 def sales_by_country_year(run: RunContext) -> DataFrame:

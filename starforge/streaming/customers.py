@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.plans.silver import parse_customers
-from starforge.session import checkpoint_root
+from starforge.session import materialize
 from starforge.streaming.sources import read_extract_stream
 
 CUSTOMER_COLUMNS = [
@@ -44,12 +44,11 @@ def upsert_by_key(batch: DataFrame, target_path: str, key: str, buckets: int) ->
     """Replace the rows of ``batch``'s keys in a table partitioned by key bucket.
 
     Only the buckets the batch touches are read and rewritten (dynamic
-    partition overwrite). The merged rows are checkpointed before the write,
+    partition overwrite). The merged rows are written to the checkpoint folder before the write,
     so the table is never read while it is being replaced. Replaying a batch
     rewrites the same rows.
     """
     spark = batch.sparkSession
-    checkpoint_root(spark)
     keyed = batch.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
     touched = [r[BUCKET] for r in keyed.select(BUCKET).distinct().collect()]
     if not touched:
@@ -60,7 +59,7 @@ def upsert_by_key(batch: DataFrame, target_path: str, key: str, buckets: int) ->
         merged = kept.unionByName(keyed)
     except AnalysisException:
         merged = keyed
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged, "customer-upsert")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

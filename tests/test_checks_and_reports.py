@@ -28,8 +28,11 @@ def test_checks_find_seeded_faults(odd_run):
         assert getattr(quality, name)(odd_run).count() > 0, name
 
 
-def test_suite_counts_equal_the_checks(odd_run):
-    suite = {r.check_name: (r.violations, r.passed) for r in refresh.quality_check_suite(odd_run).collect()}
+def test_suite_counts_equal_the_checks(spark, odd_dir, odd_run):
+    from starforge.plans.context import RunContext
+
+    own = RunContext.from_session(spark, odd_dir)
+    suite = {r.check_name: (r.violations, r.passed) for r in refresh.quality_check_suite(own).collect()}
     assert set(suite) == set(refresh.CHECKS)
     for name, check in refresh.CHECKS.items():
         n = check(odd_run).count()

@@ -104,6 +104,7 @@ product_revenue_concentration = _job(reports.product_revenue_concentration)
 product_pair_counts = _job(reports.product_pair_counts)
 sales_at_product_version = _job(reports.sales_at_product_version)
 product_cost_changes = _job(reports.product_cost_changes)
+margin_at_version_cost = _job(reports.margin_at_version_cost)
 sales_by_country_year = _job(reports.sales_by_country_year)
 sales_by_age_band = _job(reports.sales_by_age_band)
 sales_by_gender_marital = _job(reports.sales_by_gender_marital)

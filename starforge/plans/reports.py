@@ -744,3 +744,41 @@ SELECT EXISTS (SELECT 1 FROM d WHERE d.cid = c.cst_key) AS has_demographics,
        EXISTS (SELECT 1 FROM l WHERE l.cid = c.cst_key) AS has_location, count(*) AS customers
 FROM c GROUP BY 1, 2
 """
+
+
+def margin_at_version_cost(run: RunContext) -> DataFrame:
+    """Revenue, cost of goods at the cost valid on each order date, and margin by category id and year.
+
+    Each line is costed with the product version whose ``[start, end)`` holds
+    its order date, instead of the current cost. A line matching versions
+    under two category ids counts under both; a line with no valid version
+    falls in the NULL category with no cost.
+    """
+    from starforge.operators.intervals import match_version_at
+
+    s = run.silver("crm_sales_details").select("sls_prd_key", "sls_ord_dt", "sls_sales", "sls_quantity")
+    v = run.silver("crm_prd_info").select(
+        F.col("prd_key").alias("__vk"), "cat_id", "prd_cost", "prd_start_dt", "prd_end_dt"
+    )
+    lines = match_version_at(s, v, "sls_prd_key", "sls_ord_dt", "__vk", "prd_start_dt", "prd_end_dt")
+    cost = F.when(F.col("sls_quantity").isNotNull() & F.col("prd_cost").isNotNull(), F.col("sls_quantity") * F.col("prd_cost"))
+    agg = lines.groupBy("cat_id", F.year("sls_ord_dt").cast("int").alias("order_year")).agg(
+        F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("bigint").alias("total_sales"),
+        F.coalesce(F.sum(cost), F.lit(0)).cast("bigint").alias("total_cost"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    return agg.select(
+        "cat_id", "order_year", "total_sales", "total_cost", (F.col("total_sales") - F.col("total_cost")).alias("margin"), "lines"
+    )
+
+
+MARGIN_AT_VERSION_COST_SQL = f"""
+WITH s AS ({CLEAN_SALES_SQL}), p AS ({CLEAN_PRODUCTS_SQL})
+SELECT cat_id, order_year, total_sales, total_cost, total_sales - total_cost AS margin, lines FROM (
+  SELECT p.cat_id, CAST(year(s.sls_ord_dt) AS INTEGER) AS order_year,
+         CAST(coalesce(sum(s.sls_sales), 0) AS BIGINT) AS total_sales,
+         CAST(coalesce(sum(s.sls_quantity * p.prd_cost), 0) AS BIGINT) AS total_cost, count(*) AS lines
+  FROM s LEFT JOIN p ON p.prd_key = s.sls_prd_key AND p.prd_start_dt IS NOT NULL AND p.prd_start_dt <= s.sls_ord_dt
+       AND (p.prd_end_dt IS NULL OR p.prd_end_dt > s.sls_ord_dt)
+  GROUP BY 1, 2) x
+"""

@@ -68,6 +68,26 @@ class RunContext:
             root = f"{base}/starforge/{os.path.basename(source_dir.rstrip('/'))}"
         return cls(spark, read_raw_tables(spark, source_dir), loaded_at, as_of_date, Warehouse(spark, root))
 
+    @classmethod
+    def from_warehouse(
+        cls, spark: SparkSession, root: str, loaded_at: dt.datetime | None = None, as_of: dt.date | None = None
+    ) -> RunContext:
+        """A run over tables already written under ``root``: raw, silver and gold are read, not rebuilt.
+
+        Reports then scan the published Parquet tables (pruned and filtered at
+        the scan) instead of recomputing cleansing and surrogate keys.
+        """
+        from starforge.schemas import GOLD_TABLES, RAW_TABLES
+
+        warehouse = Warehouse(spark, root)
+        now = dt.datetime.now().replace(microsecond=0)
+        run = cls(
+            spark, {t: warehouse.read("raw", t) for t in RAW_TABLES}, loaded_at or now, as_of or (loaded_at or now).date(), warehouse
+        )
+        run.adopt("silver", {t: warehouse.read("silver", t) for t in RAW_TABLES})
+        run.adopt("gold", {t: warehouse.read("gold", t) for t in GOLD_TABLES})
+        return run
+
     def memo(self, key: str, build):
         """Build a DataFrame once per run and reuse the same plan."""
         if key not in self._memo:

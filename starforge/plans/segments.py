@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.plans.context import RunContext
+from starforge.session import materialize
 
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
 
@@ -27,14 +28,20 @@ DEFAULT_SEGMENT = "Needs attention"
 
 
 def rfm_measures(run: RunContext) -> DataFrame:
-    """Per customer id: days since the last order (relative to the day after the data's last order), orders, revenue."""
+    """Per customer id: days since the last order (relative to the day after the data's last order), orders, revenue.
+
+    The per-customer table is written once to the checkpoint folder; the
+    reference date and the score boundaries are then small aggregations over
+    it, so the order lines are read and cleansed a single time.
+    """
     s = run.silver("crm_sales_details").where(F.col("sls_cust_id").isNotNull() & F.col("sls_ord_dt").isNotNull())
     per_customer = s.groupBy(F.col("sls_cust_id").alias("customer_id")).agg(
         F.max("sls_ord_dt").alias("last_order_date"),
         F.countDistinct("sls_ord_num").alias("frequency"),
         F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("bigint").alias("monetary"),
     )
-    reference = s.agg(F.date_add(F.max("sls_ord_dt"), 1)).first()[0]
+    per_customer = materialize(per_customer, "rfm-measures")
+    reference = per_customer.agg(F.date_add(F.max("last_order_date"), 1)).first()[0]
     return per_customer.withColumn("recency_days", F.datediff(F.lit(reference), F.col("last_order_date")))
 
 

@@ -90,3 +90,17 @@ def test_patch_and_retype(spark, odd_run, work):
     good = RunContext(spark, good_raw, LOADED_AT, AS_OF, run.warehouse)
     typed = refresh.retype_birthdate_strict(good)
     assert dict(typed.dtypes)["bdate"] == "date"
+
+
+def test_reports_over_the_published_warehouse(spark, odd_run, work):
+    from starforge.plans import reports
+
+    run = RunContext(spark, odd_run.raw, LOADED_AT, AS_OF, Warehouse(spark, os.path.join(work, "wh")))
+    for t in RAW_TABLES:
+        run.warehouse.write("raw", t, odd_run.raw[t])
+    refresh.refresh_silver(run)
+    refresh.refresh_gold(run)
+    published = RunContext.from_warehouse(spark, run.warehouse.root, LOADED_AT, AS_OF)
+    a = sorted(map(tuple, reports.sales_by_country_year(published).collect()), key=str)
+    b = sorted(map(tuple, reports.sales_by_country_year(odd_run).collect()), key=str)
+    assert a == b

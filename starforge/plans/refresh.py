@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starforge.functions import parse_iso_date
+from starforge.operators.table_ops import RetypeError, retype_column, update_where
 from starforge.plans import quality
 from starforge.plans.context import RunContext
 from starforge.plans.silver import build_silver_table, typed_load
@@ -58,11 +59,8 @@ def patch_create_dates(run: RunContext) -> DataFrame:
     CR. The original raw table is not touched.
     """
     raw = run.raw["crm_cust_info"]
-    d = F.col("cst_create_date")
-    trimmed = F.rtrim(d)
-    patched = raw.withColumn(
-        "cst_create_date", F.when(F.length(trimmed) == 11, F.substring(trimmed, 1, 10)).otherwise(d)
-    )
+    trimmed = F.rtrim("cst_create_date")
+    patched = update_where(raw, F.length(trimmed) == 11, {"cst_create_date": F.substring(trimmed, 1, 10)})
     return run.warehouse.write("raw", "crm_cust_info_patched", patched)
 
 
@@ -102,9 +100,12 @@ class RetypeRefused(RuntimeError):
 
 def retype_birthdate_strict(run: RunContext) -> DataFrame:
     """As :func:`retype_birthdate`, but fail when a value does not convert; returns the retyped table."""
-    if not retype_birthdate(run).isEmpty():
-        raise RetypeRefused("erp_cust_az12.bdate holds values that are not yyyy-MM-dd dates")
-    return run.warehouse.read("raw", "erp_cust_az12_typed")
+    raw = run.raw["erp_cust_az12"]
+    try:
+        retyped = retype_column(raw, "bdate", parse_iso_date(F.col("bdate"), prefix=False))
+    except RetypeError as err:
+        raise RetypeRefused(str(err)) from err
+    return run.warehouse.write("raw", "erp_cust_az12_typed", retyped)
 
 
 RETYPE_BIRTHDATE_SQL = """

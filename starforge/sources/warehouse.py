@@ -33,6 +33,11 @@ class Warehouse:
         empty.write.mode("overwrite").parquet(self.path(layer, name))
         self._register(layer, name)
 
+    def recreate_tables(self, layer: str, schemas: dict) -> None:
+        """Create the layer's namespace, then drop and recreate each named table empty."""
+        for name, schema in schemas.items():
+            self.recreate_table(layer, name, schema)
+
     def write(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Replace the table's contents with ``df`` and return the table as written."""
         self.create_layer(layer)
@@ -49,8 +54,10 @@ class Warehouse:
         df.select(*existing.columns).write.mode("append").parquet(self.path(layer, name))
         self.spark.sql(f"REFRESH TABLE {layer}.{name}")
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+    def read(self, layer: str, name: str, cols: list[str] | None = None) -> DataFrame:
+        """A whole table, or only ``cols`` (pruned at the scan)."""
+        df = self.spark.read.parquet(self.path(layer, name))
+        return df.select(*cols) if cols else df
 
     def publish(self, name: str, layer: str = "gold") -> None:
         """Expose a written table under its bare name for SQL users."""

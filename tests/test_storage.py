@@ -104,3 +104,30 @@ def test_reports_over_the_published_warehouse(spark, odd_run, work):
     a = sorted(map(tuple, reports.sales_by_country_year(published).collect()), key=str)
     b = sorted(map(tuple, reports.sales_by_country_year(odd_run).collect()), key=str)
     assert a == b
+
+
+def test_recreate_append_and_read_columns(spark, odd_run, work):
+    from starforge.schemas import raw_schema
+
+    wh = Warehouse(spark, os.path.join(work, "wh"))
+    wh.recreate_tables("raw", {"erp_loc_a101": raw_schema("erp_loc_a101")})
+    assert wh.read("raw", "erp_loc_a101").count() == 0
+    rows = odd_run.raw["erp_loc_a101"]
+    wh.append("raw", "erp_loc_a101", rows.select("cntry", "cid"))
+    wh.append("raw", "erp_loc_a101", rows)
+    assert wh.read("raw", "erp_loc_a101").count() == 2 * rows.count()
+    assert wh.read("raw", "erp_loc_a101", ["cid"]).columns == ["cid"]
+    assert spark.table("raw.erp_loc_a101").count() == 2 * rows.count()
+
+
+def test_update_where_and_retype(spark):
+    from starforge.operators.table_ops import RetypeError, retype_column, update_where
+
+    # Made-up create dates, one with a stray trailing character.
+    df = spark.createDataFrame([("1", "2020-01-01\r"), ("2", "2020-01-02"), ("3", None)], "id string, d string")
+    patched = update_where(df, F.length("d") == 11, {"d": F.substring("d", 1, 10)})
+    assert [r.d for r in patched.orderBy("id").collect()] == ["2020-01-01", "2020-01-02", None]
+    typed = retype_column(patched, "d", parse_iso_date(F.col("d"), prefix=False))
+    assert dict(typed.dtypes)["d"] == "date"
+    with pytest.raises(RetypeError):
+        retype_column(df, "d", parse_iso_date(F.col("d"), prefix=False))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.neighbors import shift_within_keys
+
 
 def derive_validity_end(
     df: DataFrame, keys: Sequence[str], start: str, end: str, tie_breakers: Sequence[Column] = ()
@@ -14,9 +16,11 @@ def derive_validity_end(
     """Set ``end`` to the next version's ``start`` within ``keys`` (NULL starts first); the last stays open.
 
     Versions form half-open intervals ``[start, end)``: no day is subtracted.
+    The next version is found over a range-partitioned global order, so a key
+    with very many rows (repeated copies, say) is spread over many tasks.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(start).asc_nulls_first(), *tie_breakers)
-    return df.withColumn(end, F.lead(F.col(start)).over(w))
+    order = [F.col(start).asc_nulls_first(), *tie_breakers]
+    return shift_within_keys(df, keys, order, start, end, step=1)
 
 
 def match_version_at(

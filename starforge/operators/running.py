@@ -7,10 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.session import materialize
+from starforge.operators.positions import PART, POS, position_rows
 
-_PART = "__part"
-_POS = "__pos"
 
 
 def running_sum(df: DataFrame, order_by: Sequence[Column], value: str, name: str) -> DataFrame:
@@ -18,25 +16,19 @@ def running_sum(df: DataFrame, order_by: Sequence[Column], value: str, name: str
 
     Rows are range-partitioned on the order, summed within each partition, and
     shifted by the totals of all earlier partitions (a table with one row per
-    partition). Order ``by`` a unique key for a deterministic result.
+    partition). Order by a unique key for a deterministic result.
     """
-    positioned = (
-        df.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_POS, F.monotonically_increasing_id())
-    )
-    positioned = materialize(positioned, "running-sum")
-    totals = positioned.groupBy(_PART).agg(F.sum(value).alias("__t"))
+    positioned = position_rows(df, order_by, "running-sum")
+    totals = positioned.groupBy(PART).agg(F.sum(value).alias("__t"))
     # One row per partition: small by construction.
     offsets = totals.select(
-        _PART,
+        PART,
         F.coalesce(
-            F.sum("__t").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("__t").over(Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("__offset"),
     )
     local = F.sum(value).over(
-        Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        Window.partitionBy(PART).orderBy(POS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    out = positioned.withColumn("__local", local).join(F.broadcast(offsets), _PART)
+    out = positioned.withColumn("__local", local).join(F.broadcast(offsets), PART)
     return out.select(*df.columns, (F.col("__offset") + F.col("__local")).alias(name))

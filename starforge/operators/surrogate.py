@@ -3,10 +3,8 @@
 A global ``row_number`` over an unpartitioned window sends every row to a
 single partition. Instead the rows are range-partitioned and sorted on the
 ordering columns, each row records its partition and position, and the small
-table of per-partition counts gives each partition its starting offset. The
-positioned rows are written once to the shared checkpoint folder, so the
-counts and the numbered rows come from one materialisation even when a task is
-retried or an executor is lost.
+table of per-partition counts gives each partition its starting offset
+(see :mod:`starforge.operators.positions`).
 """
 
 from __future__ import annotations
@@ -16,10 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.session import materialize
+from starforge.operators.positions import PART, POS, position_rows
 
-_PART = "__part"
-_POS = "__pos"
 _OFFSET = "__offset"
 
 
@@ -29,23 +25,17 @@ def assign_surrogate_key(df: DataFrame, order_by: Sequence[Column], name: str) -
     ``order_by`` should identify rows uniquely for the numbering to be the same
     on every run; ties are numbered in an arbitrary but consistent order.
     """
-    positioned = (
-        df.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("bigint"), 33))
-    )
-    positioned = materialize(positioned, "surrogate-key")
-    counts = positioned.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
+    positioned = position_rows(df, order_by, "surrogate-key")
+    counts = positioned.groupBy(PART).agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: small by construction, so the running sum may use one task.
     offsets = counts.select(
-        _PART,
+        PART,
         F.coalesce(
-            F.sum("__n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("__n").over(Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias(_OFFSET),
     )
-    numbered = positioned.join(F.broadcast(offsets), _PART).withColumn(
-        name, (F.col(_OFFSET) + F.col(_POS) + F.lit(1)).cast("bigint")
+    numbered = positioned.join(F.broadcast(offsets), PART).withColumn(
+        name, (F.col(_OFFSET) + F.col(POS) + F.lit(1)).cast("bigint")
     )
     return numbered.select(name, *df.columns)

@@ -133,7 +133,7 @@ class RunContext:
 
 
 def render_sql(sql: str, loaded_at: dt.datetime, as_of: dt.date) -> str:
-    """Fill a reference query's run parameters."""
+    """Fill the run parameters of a DuckDB statement."""
     return sql.replace("__LOADED_AT__", loaded_at.strftime("%Y-%m-%d %H:%M:%S")).replace(
         "__AS_OF__", as_of.isoformat()
     )

@@ -154,7 +154,7 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the same results
 
 GOLD_CTES = f"""
 WITH silver_customers AS ({CLEAN_CUSTOMERS_SQL}),

@@ -503,16 +503,24 @@ FROM s LEFT JOIN p ON p.prd_key = s.sls_prd_key AND p.prd_start_dt IS NOT NULL A
 
 
 def product_cost_changes(run: RunContext) -> DataFrame:
-    """Each product version's cost beside the previous version's, and the change."""
-    p = run.silver("crm_prd_info").where(F.col("prd_start_dt").isNotNull())
-    w = Window.partitionBy("cat_id", "prd_key").orderBy(
+    """Each product version's cost beside the previous version's, and the change.
+
+    The previous version comes from a range-partitioned global order, so a
+    product with very many versions is spread over many tasks.
+    """
+    from starforge.operators.neighbors import shift_within_keys
+
+    p = run.silver("crm_prd_info").where(F.col("prd_start_dt").isNotNull()).select(
+        "cat_id", "prd_key", "prd_start_dt", "prd_cost", "prd_id", "prd_nm", "prd_line"
+    )
+    order = [
         F.col("prd_start_dt").asc(), F.col("prd_id").asc_nulls_last(), F.col("prd_cost").asc_nulls_last(),
         F.col("prd_nm").asc_nulls_last(), F.col("prd_line").asc_nulls_last(),
-    )
-    prev = F.lag("prd_cost").over(w)
-    return p.select(
-        "cat_id", "prd_key", "prd_start_dt", "prd_cost", prev.alias("previous_cost"),
-        (F.col("prd_cost") - prev).alias("cost_change"),
+    ]
+    shifted = shift_within_keys(p, ["cat_id", "prd_key"], order, "prd_cost", "previous_cost", step=-1)
+    return shifted.select(
+        "cat_id", "prd_key", "prd_start_dt", "prd_cost", "previous_cost",
+        (F.col("prd_cost") - F.col("previous_cost")).alias("cost_change"),
     )
 
 

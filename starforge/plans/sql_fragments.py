@@ -1,6 +1,6 @@
-"""DuckDB expressions that restate the cleansing rules, for reference queries.
+"""DuckDB expressions that restate the cleansing rules, for the DuckDB statements of each result.
 
-Reference queries run on DuckDB over the raw extracts registered as views
+These statements run on DuckDB over the raw extracts registered as views
 under their table names. ``trim(x, ' ')`` removes spaces only, as Spark's
 ``trim`` does, and every pattern is anchored at both ends.
 """

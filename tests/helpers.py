@@ -20,7 +20,7 @@ def normalized(rows):
 
 
 def assert_matches_sql(df, con, sql):
-    """``df`` equals the reference query as a multiset, with the same column names."""
+    """``df`` equals the DuckDB statement as a multiset, with the same column names."""
     result = con.execute(render_sql(sql, LOADED_AT, AS_OF))
     expected_cols = [c[0] for c in result.description]
     expected = normalized(result.fetchall())

@@ -1,4 +1,4 @@
-"""Quality checks, previews and reports against their reference SQL, plus their laws."""
+"""Quality checks, previews and reports against their DuckDB statements, plus their laws."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ CASES = [*_cases(quality), *_cases(reports), *_cases(profiling)]
 
 
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference(odd_run, odd_duck, module, name, sql):
+def test_matches_duckdb(odd_run, odd_duck, module, name, sql):
     assert_matches_sql(getattr(module, name)(odd_run), odd_duck, sql)
 
 

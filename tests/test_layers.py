@@ -1,4 +1,4 @@
-"""Silver and gold plans on the odd tables: reference SQL, invariants and multi-row cases."""
+"""Silver and gold plans on the odd tables: DuckDB statements, invariants and multi-row cases."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,11 +19,11 @@ SILVER_CASES = [
 
 
 @pytest.mark.parametrize("table,sql", SILVER_CASES)
-def test_silver_matches_reference(odd_run, odd_duck, table, sql):
+def test_silver_matches_duckdb(odd_run, odd_duck, table, sql):
     assert_matches_sql(odd_run.silver(table), odd_duck, sql)
 
 
-def test_typed_load_matches_reference(odd_run, odd_duck):
+def test_typed_load_matches_duckdb(odd_run, odd_duck):
     typed = silver.typed_load(odd_run.raw["crm_sales_details"], "crm_sales_details")
     assert_matches_sql(typed, odd_duck, silver.TYPED_SALES_SQL)
 
@@ -36,7 +36,7 @@ def test_typed_load_matches_reference(odd_run, odd_duck):
         ("fact_sales", gold.BUILD_FACT_SALES_SQL),
     ],
 )
-def test_gold_matches_reference(odd_run, odd_duck, name, sql):
+def test_gold_matches_duckdb(odd_run, odd_duck, name, sql):
     assert_matches_sql(getattr(odd_run, name)(), odd_duck, sql)
 
 

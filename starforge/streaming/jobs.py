@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starforge.plans import refresh
 from starforge.plans.context import RunContext
+from starforge.schemas import SILVER_SCHEMAS
 from starforge.streaming.customers import CUSTOMER_COLUMNS, latest_customers_stream
 from starforge.streaming.sales import land_sales_stream, monthly_sales_stream, orphan_sales_stream
 
@@ -52,4 +55,9 @@ def stream_latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     run = RunContext.from_session(spark, source_dir)
     target, ckpt = _paths(run, "latest_customers")
     latest_customers_stream(spark, _source(source_dir, "crm_cust_info"), target, ckpt).awaitTermination()
-    return spark.read.parquet(target).select(*CUSTOMER_COLUMNS)
+    try:
+        return spark.read.parquet(target).select(*CUSTOMER_COLUMNS)
+    except AnalysisException:
+        # No customer row has arrived yet, so no upsert has created the table.
+        schema = StructType([f for f in SILVER_SCHEMAS["crm_cust_info"].fields if f.name in CUSTOMER_COLUMNS])
+        return spark.createDataFrame([], schema)

@@ -82,3 +82,19 @@ def test_latest_customers_upsert(spark, odd_run, work):
     want = odd_run.silver("crm_cust_info")
     assert _multiset(got.select("cst_id", "cst_create_date")) == _multiset(want.select("cst_id", "cst_create_date"))
     assert got.count() == got.select("cst_id").distinct().count()
+
+
+def test_jobs_run_on_empty_extracts(spark, work):
+    from starforge import jobs
+    from starforge.schemas import RAW_TABLES, raw_schema
+    from starforge.streaming import jobs as stream_jobs
+
+    src = os.path.join(work, "empty")
+    for t in RAW_TABLES:
+        spark.createDataFrame([], raw_schema(t)).write.parquet(os.path.join(src, f"{t}.parquet"))
+    for job in (stream_jobs.stream_latest_customers, stream_jobs.stream_monthly_sales, jobs.refresh_gold,
+                jobs.top_customers, jobs.product_revenue_concentration, jobs.customer_rfm_segments,
+                jobs.monthly_sales_forecast, jobs.customer_identity_clusters, jobs.approx_top_products):
+        out = job(spark, src)
+        assert out.columns
+        out.collect()

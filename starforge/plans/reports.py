@@ -79,26 +79,35 @@ FROM (
 """
 
 
-def top_n_with_ties(totals: DataFrame, value: str, n: int, rank_name: str) -> DataFrame:
-    """Rows whose ``value`` rank (1 + number of larger values) is at most ``n``.
-
-    The ``n``-th largest value is found with a distributed top-k (each
-    partition keeps its best ``n``); only rows at or above it are ranked, so
-    the final window sees the report's own rows, never the whole table.
+def top_n_with_ties(totals: DataFrame, value: str, n: int, rank_name: str, groups: tuple[str, ...] = ()) -> DataFrame:
+    """Rows whose ``value`` rank within ``groups`` (1 + number of larger values) is at most ``n``.
+
+    Only the top ``n`` distinct values of each group can hold such a rank, so
+    the rows are first counted per distinct value (combined map-side), the
+    ``n`` largest distinct values per group are kept (a per-group limit
+    applied before the shuffle), and ranks come from the running count over
+    those few values. The small table of ranked values is broadcast back to
+    the rows, so however many rows tie at the last place, no task has to
+    gather or sort them.
     """
-    best = totals.where(F.col(value).isNotNull()).orderBy(F.col(value).desc()).limit(n)
-    threshold = best.agg(F.min(value)).first()[0]
-    if threshold is None:
-        return totals.limit(0).withColumn(rank_name, F.lit(None).cast("int"))
-    head = totals.where(F.col(value) >= F.lit(threshold))
-    return head.withColumn(rank_name, F.rank().over(Window.orderBy(F.col(value).desc())).cast("int"))
+    keys = [*groups, value]
+    counts = totals.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("__c"))
+    by_value = Window.partitionBy(*groups).orderBy(F.col(value).desc())
+    top_values = counts.withColumn("__d", F.dense_rank().over(by_value)).where(F.col("__d") <= n)
+    # At most n values per group remain, so this window is small.
+    larger = F.coalesce(
+        F.sum("__c").over(by_value.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    ranked = top_values.select(*keys, (larger + 1).cast("int").alias(rank_name)).where(F.col(rank_name) <= n)
+    return totals.join(F.broadcast(ranked), keys)
 
 
 def top_customers(run: RunContext, n: int = 10) -> DataFrame:
     """The ``n`` customers with the highest total revenue, ties at the last place included."""
     s = _sales(run).where(F.col("sls_cust_id").isNotNull())
     totals = s.groupBy(F.col("sls_cust_id").alias("customer_id")).agg(F.sum("sls_sales").alias("total_sales"))
-    return top_n_with_ties(totals.where(F.col("total_sales").isNotNull()), "total_sales", n, "sales_rank")
+    top = top_n_with_ties(totals.where(F.col("total_sales").isNotNull()), "total_sales", n, "sales_rank")
+    return top.select("customer_id", "total_sales", "sales_rank")
 
 
 TOP_CUSTOMERS_SQL = SALES_CTE + """
@@ -392,17 +401,10 @@ FROM py a LEFT JOIN py p ON p.product_key = a.product_key AND p.order_year = a.o
 
 
 def top_products_per_year(run: RunContext, n: int = 10) -> DataFrame:
-    """The ``n`` best-selling products of each order year, ties included.
-
-    The rank filter sits on the window, so Spark keeps only each partition's
-    top rows per year before the shuffle.
-    """
+    """The ``n`` best-selling products of each order year, ties included."""
     py = _product_years(run).where(F.col("total_sales").isNotNull())
-    w = Window.partitionBy("order_year").orderBy(F.col("total_sales").desc())
-    ranked = py.withColumn("sales_rank", F.rank().over(w))
-    return ranked.where(F.col("sales_rank") <= n).select(
-        "order_year", "product_key", "total_sales", F.col("sales_rank").cast("int")
-    )
+    top = top_n_with_ties(py, "total_sales", n, "sales_rank", groups=("order_year",))
+    return top.select("order_year", "product_key", "total_sales", "sales_rank")
 
 
 TOP_PRODUCTS_PER_YEAR_SQL = SALES_CTE + """

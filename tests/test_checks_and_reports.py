@@ -72,6 +72,22 @@ def test_top_customers_keeps_ties(spark):
     assert got == [(0, 1), (1, 2), (2, 2), (3, 4), (4, 4), (5, 4)]
 
 
+def test_top_n_per_group_matches_rank(spark):
+    from pyspark.sql import Window
+
+    from starforge.plans.reports import top_n_with_ties
+
+    # Made-up totals: group 1 has a large tie at the cut, group 2 has fewer rows than n.
+    rows = [(1, i, 100 if i < 3 else 50) for i in range(40)] + [(2, i, i % 3) for i in range(4)] + [(3, 0, None)]
+    df = spark.createDataFrame(rows, "g int, item int, v bigint")
+    w = Window.partitionBy("g").orderBy(F.col("v").desc())
+    want = sorted(
+        tuple(r) for r in df.where("v IS NOT NULL").withColumn("r", F.rank().over(w)).where("r <= 5").collect()
+    )
+    got = sorted(tuple(r) for r in top_n_with_ties(df, "v", 5, "r", groups=("g",)).select("g", "item", "v", "r").collect())
+    assert got == want
+
+
 def test_pair_counts_match_brute_force(odd_run):
     sales = odd_run.silver("crm_sales_details").where(F.col("sls_prd_key").isNotNull())
     baskets = {}

@@ -92,6 +92,7 @@ top_customers = _job(reports.top_customers)
 new_customers_by_month = _job(reports.new_customers_by_month)
 cohort_retention = _job(reports.cohort_retention)
 repeat_customer_rate = _job(reports.repeat_customer_rate)
+customer_churn_by_year = _job(reports.customer_churn_by_year)
 order_summary = _job(reports.order_summary)
 shipping_lag_by_month = _job(reports.shipping_lag_by_month)
 late_shipments = _job(reports.late_shipments)

@@ -792,3 +792,44 @@ SELECT cat_id, order_year, total_sales, total_cost, total_sales - total_cost AS
        AND (p.prd_end_dt IS NULL OR p.prd_end_dt > s.sls_ord_dt)
   GROUP BY 1, 2) x
 """
+
+
+def customer_churn_by_year(run: RunContext) -> DataFrame:
+    """Per order year: buying customers, how many buy again the next year, and the churn rate.
+
+    A year is reported when the following calendar year has sales, so the
+    last year of the data is not mistaken for a year everyone left. Buyers
+    are reduced to distinct (customer, year) pairs before the self-join, so a
+    customer with many lines costs one row per year.
+    """
+    s = _sales(run).where(F.col("sls_cust_id").isNotNull() & F.col("sls_ord_dt").isNotNull())
+    active = s.select("sls_cust_id", F.year("sls_ord_dt").cast("int").alias("order_year")).distinct()
+    following = active.select("sls_cust_id", (F.col("order_year") - 1).alias("order_year"), F.lit(True).alias("__again"))
+    years_with_sales = (
+        _sales(run).where(F.col("sls_ord_dt").isNotNull())
+        .select((F.year("sls_ord_dt") - 1).cast("int").alias("order_year")).distinct()
+    )
+    flagged = active.join(following, ["sls_cust_id", "order_year"], "left").join(years_with_sales, "order_year", "left_semi")
+    out = flagged.groupBy("order_year").agg(
+        F.count(F.lit(1)).alias("customers"), F.count("__again").alias("retained_customers")
+    )
+    return out.select(
+        "order_year",
+        "customers",
+        "retained_customers",
+        (F.col("customers") - F.col("retained_customers")).alias("churned_customers"),
+        (F.lit(100.0) * (F.col("customers") - F.col("retained_customers")) / F.col("customers")).alias("churn_pct"),
+    )
+
+
+CUSTOMER_CHURN_BY_YEAR_SQL = SALES_CTE + """
+, a AS (SELECT DISTINCT sls_cust_id, CAST(year(sls_ord_dt) AS INTEGER) AS y FROM s
+        WHERE sls_cust_id IS NOT NULL AND sls_ord_dt IS NOT NULL),
+n AS (SELECT DISTINCT CAST(year(sls_ord_dt) AS INTEGER) AS y FROM s WHERE sls_ord_dt IS NOT NULL)
+SELECT a.y AS order_year, count(*) AS customers, count(b.sls_cust_id) AS retained_customers,
+       count(*) - count(b.sls_cust_id) AS churned_customers,
+       100.0 * (count(*) - count(b.sls_cust_id)) / count(*) AS churn_pct
+FROM a LEFT JOIN a b ON b.sls_cust_id = a.sls_cust_id AND b.y = a.y + 1
+WHERE a.y + 1 IN (SELECT y FROM n)
+GROUP BY a.y
+"""

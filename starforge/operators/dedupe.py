@@ -21,7 +21,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
-
-def pick_one_per_key(df: DataFrame, key: str, order_by: Sequence[Column]) -> DataFrame:
-    """Alias of :func:`latest_per_key` for a single key column."""
-    return latest_per_key(df, [key], order_by)

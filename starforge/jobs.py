@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.plans import estimates, forecast, identity, profiling, quality, refresh, reports, segments
-from starforge.plans.context import RunContext
+from starforge.plans.context import RunContext, run_settings
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -127,3 +127,19 @@ approx_distinct_customers_by_month = _job(estimates.approx_distinct_customers_by
 approx_order_value_quantiles = _job(estimates.approx_order_value_quantiles)
 approx_top_products = _job(estimates.approx_top_products)
 sampled_yearly_sales = _job(estimates.sampled_yearly_sales)
+
+
+def warehouse_refresh_from_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the CSV extracts in ``source_dir`` (one file or folder per table, named after it), then refresh all layers.
+
+    Returns the rows written per layer and table; the warehouse root, load
+    time and as-of date come from the session settings.
+    """
+    import os
+
+    loaded_at, as_of, warehouse = run_settings(spark, source_dir)
+    paths = {}
+    for table in refresh.RAW_TABLES:
+        csv_file = os.path.join(source_dir, f"{table}.csv")
+        paths[table] = csv_file if os.path.exists(csv_file) else os.path.join(source_dir, table)
+    return refresh.warehouse_refresh(spark, paths, warehouse, loaded_at, as_of)

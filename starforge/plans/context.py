@@ -58,15 +58,8 @@ class RunContext:
         ``starforge.warehouse.root`` defaults to a folder under
         ``spark.sql.warehouse.dir`` named after the source folder.
         """
-        loaded = _conf(spark, LOADED_AT_CONF)
-        as_of = _conf(spark, AS_OF_CONF)
-        loaded_at = dt.datetime.fromisoformat(loaded) if loaded else dt.datetime.now().replace(microsecond=0)
-        as_of_date = dt.date.fromisoformat(as_of) if as_of else loaded_at.date()
-        root = _conf(spark, WAREHOUSE_CONF)
-        if root is None:
-            base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-            root = f"{base}/starforge/{os.path.basename(source_dir.rstrip('/'))}"
-        return cls(spark, read_raw_tables(spark, source_dir), loaded_at, as_of_date, Warehouse(spark, root))
+        loaded_at, as_of_date, warehouse = run_settings(spark, source_dir)
+        return cls(spark, read_raw_tables(spark, source_dir), loaded_at, as_of_date, warehouse)
 
     @classmethod
     def from_warehouse(
@@ -132,6 +125,19 @@ class RunContext:
         )
 
 
+def run_settings(spark: SparkSession, source_dir: str) -> tuple[dt.datetime, dt.date, Warehouse]:
+    """The load time, as-of date and warehouse a run over ``source_dir`` uses, from the session settings."""
+    loaded = _conf(spark, LOADED_AT_CONF)
+    as_of = _conf(spark, AS_OF_CONF)
+    loaded_at = dt.datetime.fromisoformat(loaded) if loaded else dt.datetime.now().replace(microsecond=0)
+    as_of_date = dt.date.fromisoformat(as_of) if as_of else loaded_at.date()
+    root = _conf(spark, WAREHOUSE_CONF)
+    if root is None:
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{base}/starforge/{os.path.basename(source_dir.rstrip('/'))}"
+    return loaded_at, as_of_date, Warehouse(spark, root)
+
+
 def render_sql(sql: str, loaded_at: dt.datetime, as_of: dt.date) -> str:
     """Fill the run parameters of a DuckDB statement."""
     return sql.replace("__LOADED_AT__", loaded_at.strftime("%Y-%m-%d %H:%M:%S")).replace(

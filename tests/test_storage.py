@@ -131,3 +131,28 @@ def test_update_where_and_retype(spark):
     assert dict(typed.dtypes)["d"] == "date"
     with pytest.raises(RetypeError):
         retype_column(df, "d", parse_iso_date(F.col("d"), prefix=False))
+
+
+def test_command_line_and_csv_refresh(spark, odd_run, work):
+    from starforge.__main__ import main
+    from starforge.jobs import warehouse_refresh_from_csv
+    from starforge.plans.context import WAREHOUSE_CONF
+
+    extracts = os.path.join(work, "extracts")
+    for t in RAW_TABLES:
+        write_csv_extract(odd_run.raw[t], os.path.join(extracts, t))
+    spark.conf.set(WAREHOUSE_CONF, os.path.join(work, "wh"))
+    try:
+        counts = {(r.layer, r.table_name): r.row_count for r in warehouse_refresh_from_csv(spark, extracts).collect()}
+    finally:
+        spark.conf.unset(WAREHOUSE_CONF)
+    assert counts[("raw", "crm_sales_details")] == odd_run.raw["crm_sales_details"].count()
+    assert counts[("gold", "dim_customers")] == odd_run.dim_customers().count()
+
+    out = os.path.join(work, "report")
+    try:
+        assert main(["sales_by_country_year", os.environ["TEST_DATA_DIR"] + "/odd", "--warehouse",
+                     os.path.join(work, "wh2"), "--output", out]) == 0
+    finally:
+        spark.conf.unset(WAREHOUSE_CONF)
+    assert spark.read.parquet(out).count() > 0

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,21 @@ from starforge.sources.csv_extracts import read_csv_extract
 from starforge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
+T = TypeVar("T")
+
+
+def run_concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions from several driver threads, so small jobs share the cluster.
+
+    Each task is a whole write (its own Spark job); the scheduler runs them
+    side by side instead of leaving executors idle between small jobs. The
+    first failure is raised after all tasks have finished.
+    """
+    if len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 COUNTS_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
@@ -44,11 +62,13 @@ def land_raw_extracts(spark: SparkSession, extract_paths: dict[str, str], wareho
     fields fails that extract's load.
     """
     warehouse.create_layer("raw")
-    counts = []
-    for table in RAW_TABLES:
+
+    def land(table: str) -> int:
         warehouse.recreate_table("raw", table, raw_schema(table))
-        landed = warehouse.write("raw", table, read_csv_extract(spark, extract_paths[table], table))
-        counts.append((table, landed.count()))
+        return warehouse.write("raw", table, read_csv_extract(spark, extract_paths[table], table)).count()
+
+    landed = run_concurrently({t: (lambda t=t: land(t)) for t in RAW_TABLES})
+    counts = [(t, landed[t]) for t in RAW_TABLES]
     return _counts(spark, counts, StructType([StructField("table_name", StringType()), StructField("rows_landed", LongType())]))
 
 
@@ -149,7 +169,8 @@ def clean_categories(run: RunContext) -> DataFrame:
 
 def write_silver_layer(run: RunContext) -> dict[str, DataFrame]:
     """Write all six silver tables; the run reads the written tables from then on."""
-    written = {t: write_silver(run, t) for t in RAW_TABLES}
+    run.warehouse.create_layer("silver")
+    written = run_concurrently({t: (lambda t=t: write_silver(run, t)) for t in RAW_TABLES})
     run.adopt("silver", written)
     return written
 
@@ -157,13 +178,16 @@ def write_silver_layer(run: RunContext) -> dict[str, DataFrame]:
 def refresh_silver(run: RunContext) -> DataFrame:
     """Rewrite all six silver tables with one load time and as-of date; returns rows per table."""
     written = write_silver_layer(run)
-    return _counts(run.spark, [(t, written[t].count()) for t in RAW_TABLES])
+    counts = run_concurrently({t: written[t].count for t in RAW_TABLES})
+    return _counts(run.spark, [(t, counts[t]) for t in RAW_TABLES])
 
 
 def typed_load_tables(run: RunContext) -> DataFrame:
     """Trim and type every raw column into six typed tables; returns the typed sales rows."""
-    for table in RAW_TABLES:
-        run.warehouse.write("typed", table, typed_load(run.raw[table], table, run.loaded_at))
+    run.warehouse.create_layer("typed")
+    run_concurrently(
+        {t: (lambda t=t: run.warehouse.write("typed", t, typed_load(run.raw[t], t, run.loaded_at))) for t in RAW_TABLES}
+    )
     return run.warehouse.read("typed", "crm_sales_details").drop("dwh_create_date")
 
 
@@ -185,12 +209,20 @@ def write_gold_layer(run: RunContext) -> dict[str, DataFrame]:
     from starforge.plans.gold import build_dim_customers, build_dim_products, build_fact_sales
 
     wh = run.warehouse
-    dim_c = wh.write(
-        "gold",
-        "dim_customers",
-        build_dim_customers(run.silver("crm_cust_info"), run.silver("erp_cust_az12"), run.silver("erp_loc_a101")),
+    wh.create_layer("gold")
+    dims = run_concurrently(
+        {
+            "dim_customers": lambda: wh.write(
+                "gold",
+                "dim_customers",
+                build_dim_customers(run.silver("crm_cust_info"), run.silver("erp_cust_az12"), run.silver("erp_loc_a101")),
+            ),
+            "dim_products": lambda: wh.write(
+                "gold", "dim_products", build_dim_products(run.silver("crm_prd_info"), run.silver("erp_px_cat_g1v2"))
+            ),
+        }
     )
-    dim_p = wh.write("gold", "dim_products", build_dim_products(run.silver("crm_prd_info"), run.silver("erp_px_cat_g1v2")))
+    dim_c, dim_p = dims["dim_customers"], dims["dim_products"]
     fact = wh.write("gold", "fact_sales", build_fact_sales(run.silver("crm_sales_details"), dim_p, dim_c))
     for name in GOLD_TABLES:
         wh.publish(name)

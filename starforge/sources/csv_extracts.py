@@ -44,6 +44,9 @@ def read_csv_extract(spark: SparkSession, path: str, table: str, **options: str)
     return spark.read.options(**{**_READ_OPTIONS, **options}).schema(raw_schema(table)).csv(path)
 
 
-def write_csv_extract(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV parts with headers in the extract format ``read_csv_extract`` reads."""
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+def write_csv_extract(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as CSV parts with headers in the extract format ``read_csv_extract`` reads.
+
+    By default an existing ``path`` is an error, so nothing already there is replaced.
+    """
+    df.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)

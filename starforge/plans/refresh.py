@@ -19,7 +19,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starforge.functions import parse_iso_date
 from starforge.operators.table_ops import RetypeError, retype_column, update_where
+from starforge.plans import gold as gold_sql
 from starforge.plans import quality
+from starforge.plans import silver as silver_sql
 from starforge.plans.context import RunContext
 from starforge.plans.silver import build_silver_table, typed_load
 from starforge.schemas import GOLD_TABLES, RAW_TABLES, raw_schema
@@ -315,3 +317,32 @@ def warehouse_refresh(
         [StructField("layer", StringType()), StructField("table_name", StringType()), StructField("row_count", LongType())]
     )
     return spark.createDataFrame(rows, schema)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the counts
+
+def _count_sql(label: str, body: str, column: str = "row_count") -> str:
+    return f"SELECT '{label}' AS table_name, count(*) AS {column} FROM ({body}) t"
+
+
+REFRESH_SILVER_SQL = "\nUNION ALL\n".join(
+    _count_sql(t, sql)
+    for t, sql in (
+        ("crm_cust_info", silver_sql.CLEAN_CUSTOMERS_SQL),
+        ("crm_prd_info", silver_sql.CLEAN_PRODUCTS_SQL),
+        ("crm_sales_details", silver_sql.CLEAN_SALES_SQL),
+        ("erp_cust_az12", silver_sql.CLEAN_DEMOGRAPHICS_SQL),
+        ("erp_loc_a101", silver_sql.CLEAN_LOCATIONS_SQL),
+        ("erp_px_cat_g1v2", silver_sql.CLEAN_CATEGORIES_SQL),
+    )
+)
+
+REFRESH_GOLD_SQL = gold_sql.GOLD_CTES + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in GOLD_TABLES
+)
+
+QUALITY_CHECK_SUITE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, count(*) AS violations, count(*) = 0 AS passed "
+    f"FROM ({getattr(quality, name.upper() + '_SQL')}) c"
+    for name in CHECKS
+)

@@ -156,3 +156,13 @@ def test_command_line_and_csv_refresh(spark, odd_run, work):
     finally:
         spark.conf.unset(WAREHOUSE_CONF)
     assert spark.read.parquet(out).count() > 0
+
+
+@pytest.mark.parametrize(
+    "name", ["refresh_silver", "refresh_gold", "quality_check_suite", "patch_create_dates", "retype_birthdate"]
+)
+def test_writing_jobs_match_duckdb(spark, odd_dir, odd_duck, name):
+    from tests.helpers import assert_matches_sql
+
+    run = RunContext.from_session(spark, odd_dir)
+    assert_matches_sql(getattr(refresh, name)(run), odd_duck, getattr(refresh, name.upper() + "_SQL"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from starforge.functions import parse_unsigned_id
 from starforge.operators.graph import bipartite_components
 from starforge.plans.context import RunContext
+from starforge.plans.silver import CLEAN_DEMOGRAPHICS_SQL, CLEAN_LOCATIONS_SQL
+from starforge.plans.sql_fragments import unsigned_id
 
 
 def customer_identity_clusters(run: RunContext) -> DataFrame:
@@ -45,3 +47,28 @@ def customer_identity_clusters(run: RunContext) -> DataFrame:
             F.coalesce("ids_in_cluster", F.lit(0)).cast("bigint").alias("ids_in_cluster"),
         )
     )
+
+
+CUSTOMER_IDENTITY_CLUSTERS_SQL = f"""
+WITH RECURSIVE
+links AS (
+  SELECT DISTINCT {unsigned_id('cst_id')} AS id, rtrim(cst_key, ' ') AS number FROM crm_cust_info
+  WHERE {unsigned_id('cst_id')} IS NOT NULL AND cst_key IS NOT NULL),
+numbers AS (
+  SELECT rtrim(cst_key, ' ') AS number FROM crm_cust_info WHERE cst_key IS NOT NULL
+  UNION SELECT cid FROM ({CLEAN_DEMOGRAPHICS_SQL}) d WHERE cid IS NOT NULL
+  UNION SELECT cid FROM ({CLEAN_LOCATIONS_SQL}) l WHERE cid IS NOT NULL),
+reach(start_number, number) AS (
+  SELECT number, number FROM numbers
+  UNION
+  SELECT r.start_number, b.number FROM reach r JOIN links a ON a.number = r.number JOIN links b ON b.id = a.id),
+clusters AS (
+  SELECT start_number, min(number) AS cluster_number, count(DISTINCT number) AS numbers_in_cluster
+  FROM reach GROUP BY start_number),
+ids AS (
+  SELECT r.start_number, count(DISTINCT l.id) AS ids_in_cluster
+  FROM reach r JOIN links l ON l.number = r.number GROUP BY r.start_number)
+SELECT c.start_number AS customer_number, c.cluster_number, c.numbers_in_cluster,
+       coalesce(i.ids_in_cluster, 0) AS ids_in_cluster
+FROM clusters c LEFT JOIN ids i USING (start_number)
+"""

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.plans import profiling, quality, refresh, reports
+from starforge.plans import identity, profiling, quality, refresh, reports
 from tests.helpers import assert_matches_sql
 
 
@@ -13,7 +13,7 @@ def _cases(module):
             yield module, name[:-4].lower(), getattr(module, name)
 
 
-CASES = [*_cases(quality), *_cases(reports), *_cases(profiling)]
+CASES = [*_cases(quality), *_cases(reports), *_cases(profiling), *_cases(identity)]
 
 
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])

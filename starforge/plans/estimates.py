@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.plans.context import RunContext
+from starforge.session import materialize
 
 
 def _sales(run: RunContext) -> DataFrame:
@@ -53,6 +54,8 @@ def approx_top_products(run: RunContext, min_share_pct: float = 1.0) -> DataFram
     """
     s = _sales(run).where(F.col("sls_prd_key").isNotNull())
     counts = s.groupBy(F.col("sls_prd_key").alias("product_key")).agg(F.count(F.lit(1)).alias("lines"))
+    # One row per product, read twice below: write it once.
+    counts = materialize(counts, "product-line-counts")
     total = counts.agg(F.sum("lines")).first()[0]
     if not total:
         return counts.select("product_key", F.lit(None).cast("double").alias("est_share_pct")).limit(0)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.running import running_sum
+from starforge.session import materialize
 from starforge.plans.context import RunContext
 from starforge.plans.gold import GOLD_CTES
 from starforge.plans.silver import (
@@ -142,16 +143,22 @@ GROUP BY 1
 
 
 def cohort_retention(run: RunContext) -> DataFrame:
-    """Of customers first ordering in a month, how many order in each later month."""
+    """Of customers first ordering in a month, how many order in each later month.
+
+    Lines are reduced to distinct (customer, month) pairs; each customer's
+    cohort month is the minimum over its own pairs (a window over at most one
+    row per calendar month), so no join back is needed. Every customer is
+    active in its cohort month, so the cohort size is the count at month 0,
+    read from the small per-cohort table.
+    """
     s = _sales(run).where(F.col("sls_cust_id").isNotNull() & F.col("sls_ord_dt").isNotNull())
     active = s.select("sls_cust_id", _month("sls_ord_dt").alias("month")).distinct()
-    cohorts = active.groupBy("sls_cust_id").agg(F.min("month").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    joined = active.join(cohorts, "sls_cust_id")
-    counts = joined.groupBy(
+    active = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("sls_cust_id")))
+    counts = active.groupBy(
         "cohort_month", _months_between(F.col("month"), F.col("cohort_month")).cast("int").alias("months_since")
     ).agg(F.count(F.lit(1)).alias("active_customers"))
-    return counts.join(sizes, "cohort_month").select(
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).select(
         "cohort_month",
         "months_since",
         "cohort_size",
@@ -431,6 +438,8 @@ def product_revenue_concentration(run: RunContext) -> DataFrame:
         .agg(F.sum("sls_sales").alias("total_sales"))
         .where(F.col("total_sales").isNotNull())
     )
+    # One row per product, read three times below: write it once.
+    totals = materialize(totals, "product-totals")
     grand = totals.agg(F.sum("total_sales")).first()[0]
     if not grand:
         return totals.select(

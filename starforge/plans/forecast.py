@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.plans.context import RunContext
+from starforge.session import materialize
 
 
 def monthly_series(run: RunContext) -> DataFrame:
@@ -50,7 +51,8 @@ def monthly_sales_forecast(run: RunContext, horizon: int = 12) -> DataFrame:
     Columns: forecast_month, months_ahead, trend_sales, seasonal_factor and
     forecast_sales (trend times factor, never below 0).
     """
-    series = monthly_series(run)
+    # One row per calendar month, read by the fit, the seasonal factors and the forecast: write it once.
+    series = materialize(monthly_series(run), "monthly-series")
     model = fit_trend(series)
     trend_at = F.col("intercept") + F.col("slope") * F.col("t")
     # The model is one row; attach it to every month through a constant key.

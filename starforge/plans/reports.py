@@ -811,13 +811,12 @@ def customer_churn_by_year(run: RunContext) -> DataFrame:
     are reduced to distinct (customer, year) pairs before the self-join, so a
     customer with many lines costs one row per year.
     """
-    s = _sales(run).where(F.col("sls_cust_id").isNotNull() & F.col("sls_ord_dt").isNotNull())
-    active = s.select("sls_cust_id", F.year("sls_ord_dt").cast("int").alias("order_year")).distinct()
+    dated = _sales(run).where(F.col("sls_ord_dt").isNotNull())
+    # One pass over the lines: distinct (customer, year) pairs, lines without a customer included.
+    pairs = dated.select("sls_cust_id", F.year("sls_ord_dt").cast("int").alias("order_year")).distinct()
+    active = pairs.where(F.col("sls_cust_id").isNotNull())
     following = active.select("sls_cust_id", (F.col("order_year") - 1).alias("order_year"), F.lit(True).alias("__again"))
-    years_with_sales = (
-        _sales(run).where(F.col("sls_ord_dt").isNotNull())
-        .select((F.year("sls_ord_dt") - 1).cast("int").alias("order_year")).distinct()
-    )
+    years_with_sales = pairs.select((F.col("order_year") - 1).alias("order_year")).distinct()
     flagged = active.join(following, ["sls_cust_id", "order_year"], "left").join(years_with_sales, "order_year", "left_semi")
     out = flagged.groupBy("order_year").agg(
         F.count(F.lit(1)).alias("customers"), F.count("__again").alias("retained_customers")

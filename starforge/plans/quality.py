@@ -259,6 +259,13 @@ WHERE sls_ord_dt > sls_ship_dt OR sls_ord_dt > sls_due_dt
 
 
 def _measure_violations(run: RunContext) -> DataFrame:
+    """Distinct violating triples.
+
+    The violation flag is computed beside the repaired values and aggregated
+    with the triple, and the filter applies to the aggregate: a filter on the
+    repaired values themselves would be pushed below the cleansing projection
+    and evaluate every parsing rule a second time per row.
+    """
     s = run.silver("crm_sales_details")
     sales, qty, price = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     bad = (
@@ -271,7 +278,8 @@ def _measure_violations(run: RunContext) -> DataFrame:
         | (sales != F.try_multiply(qty, price))
         | F.try_multiply(qty, price).isNull()
     )
-    return s.where(bad).select("sls_quantity", "sls_sales", "sls_price").distinct()
+    triples = s.groupBy("sls_quantity", "sls_sales", "sls_price").agg(F.max(bad).alias("__bad"))
+    return triples.where(F.col("__bad")).drop("__bad")
 
 
 def sales_measure_check(run: RunContext) -> DataFrame:

@@ -12,6 +12,8 @@ from starforge.functions.codes import (
 )
 from starforge.functions.measures import derive_unit_price, repair_sales_amount
 from starforge.functions.parse import (
+    fill_missing,
+    null_after,
     parse_compact_date,
     parse_iso_date,
     parse_unsigned_id,
@@ -34,6 +36,8 @@ __all__ = [
     "decode_marital_status",
     "decode_product_line",
     "derive_unit_price",
+    "fill_missing",
+    "null_after",
     "normalize_country",
     "normalize_gender",
     "parse_compact_date",

@@ -47,3 +47,13 @@ def parse_compact_date(col: Column, trim_leading: bool = False) -> Column:
     t = F.trim(col) if trim_leading else F.rtrim(col)
     iso = F.concat(F.substring(t, 1, 4), F.lit("-"), F.substring(t, 5, 2), F.lit("-"), F.substring(t, 7, 2))
     return F.when(t.rlike(_COMPACT_DATE), iso.try_cast("date"))
+
+
+def fill_missing(col: Column, default) -> Column:
+    """``default`` where the value is NULL; other values, negative ones included, stay."""
+    return F.coalesce(col, F.lit(default))
+
+
+def null_after(col: Column, limit: Column) -> Column:
+    """NULL for values after ``limit`` (a future date, say); earlier values, however old, stay."""
+    return F.when(col <= limit, col)

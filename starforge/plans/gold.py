@@ -70,6 +70,11 @@ def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations
     return _conform(keyed, "dim_customers")
 
 
+def current_versions(df: DataFrame, end: str) -> DataFrame:
+    """The versions still open: no end date."""
+    return df.where(F.col(end).isNull())
+
+
 def current_products_with_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Open product versions with every matching category row; no match leaves NULL categories.
 
@@ -81,7 +86,7 @@ def current_products_with_categories(products: DataFrame, categories: DataFrame)
         F.col("subcat").alias("subcategory"),
         F.col("maintetance").alias("maintenance"),
     )
-    current = products.where(F.col("prd_end_dt").isNull())
+    current = current_versions(products, "prd_end_dt")
     return current.join(cats, current["cat_id"] == cats["__cat_id"], "left").select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_key"),

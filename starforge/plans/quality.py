@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import normalize_gender, parse_iso_date, parse_unsigned_id, parse_whole_number
+from starforge.operators.checks import check_primary_key, check_unique_grain, distinct_values
 from starforge.operators.orphans import find_orphans
+from starforge.operators.table_ops import sort_report
 from starforge.plans import sql_fragments as q
 from starforge.plans.context import RunContext
 from starforge.plans.gold import GOLD_CTES, current_products_with_categories
@@ -30,14 +32,9 @@ from starforge.plans.silver import (
 OLDEST_PLAUSIBLE_BIRTHDATE = "1924-01-01"
 
 
-def _repeated_or_null(df: DataFrame, key: str) -> DataFrame:
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
-    return counts.where(F.col(key).isNull() | (F.col("row_count") > 1))
-
-
 def raw_customer_key_check(run: RunContext) -> DataFrame:
     """Raw customer ids, exactly as given, that are NULL or appear more than once."""
-    return _repeated_or_null(run.raw["crm_cust_info"].select("cst_id"), "cst_id")
+    return check_primary_key(run.raw["crm_cust_info"].select("cst_id"), ["cst_id"])
 
 
 RAW_CUSTOMER_KEY_CHECK_SQL = """
@@ -48,7 +45,7 @@ HAVING cst_id IS NULL OR count(*) > 1
 
 def product_id_check(run: RunContext) -> DataFrame:
     """Cleansed product-version ids that are NULL or repeated."""
-    return _repeated_or_null(run.silver("crm_prd_info").select("prd_id"), "prd_id")
+    return check_primary_key(run.silver("crm_prd_info").select("prd_id"), ["prd_id"])
 
 
 PRODUCT_ID_CHECK_SQL = f"""
@@ -60,8 +57,7 @@ HAVING prd_id IS NULL OR count(*) > 1
 def current_product_grain_check(run: RunContext) -> DataFrame:
     """Product keys with more than one product-dimension row (they would multiply fact rows)."""
     rows = current_products_with_categories(run.silver("crm_prd_info"), run.silver("erp_px_cat_g1v2"))
-    counts = rows.groupBy("product_key").agg(F.count(F.lit(1)).alias("row_count"))
-    return counts.where(F.col("row_count") > 1)
+    return check_unique_grain(rows.select("product_key"), ["product_key"])
 
 
 CURRENT_PRODUCT_GRAIN_CHECK_SQL = (
@@ -284,8 +280,9 @@ def _measure_violations(run: RunContext) -> DataFrame:
 
 def sales_measure_check(run: RunContext) -> DataFrame:
     """Distinct quantity, sales and price triples still inconsistent, missing or non-positive after repair."""
-    return _measure_violations(run).orderBy(
-        F.col("sls_quantity").asc_nulls_first(), F.col("sls_sales").asc_nulls_first(), F.col("sls_price").asc_nulls_first()
+    return sort_report(
+        _measure_violations(run),
+        [F.col("sls_quantity").asc_nulls_first(), F.col("sls_sales").asc_nulls_first(), F.col("sls_price").asc_nulls_first()],
     )
 
 
@@ -339,8 +336,7 @@ def column_domains(run: RunContext) -> DataFrame:
         ("category", "erp_px_cat_g1v2", "cat"),
     ]
     parts = [
-        run.silver(t).groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(d).alias("domain"), "value", "row_count")
+        distinct_values(run.silver(t), F.col(c)).select(F.lit(d).alias("domain"), "value", "row_count")
         for d, t, c in sources
     ]
     out = parts[0]
@@ -426,9 +422,10 @@ def gender_source_reconciliation(run: RunContext) -> DataFrame:
     demo = run.silver("erp_cust_az12").select("cid", F.col("gen").alias("erp_gen")).distinct()
     cust = run.silver("crm_cust_info").select("cst_key", "cst_gndr")
     pairs = cust.join(demo, cust["cst_key"] == demo["cid"], "left").select("cst_gndr", "erp_gen").distinct()
-    return pairs.select(
+    triples = pairs.select(
         "cst_gndr", "erp_gen", resolve_by_precedence(F.col("cst_gndr"), F.col("erp_gen")).alias("gender")
-    ).orderBy(F.col("cst_gndr").asc_nulls_first(), F.col("erp_gen").asc_nulls_first())
+    )
+    return sort_report(triples, [F.col("cst_gndr").asc_nulls_first(), F.col("erp_gen").asc_nulls_first()])
 
 
 GENDER_SOURCE_RECONCILIATION_SQL = f"""

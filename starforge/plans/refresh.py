@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starforge.functions import parse_iso_date
-from starforge.operators.table_ops import RetypeError, retype_column, update_where
+from starforge.operators.table_ops import RetypeError, add_load_timestamp, retype_column, update_where
 from starforge.plans import gold as gold_sql
 from starforge.plans import quality
 from starforge.plans import silver as silver_sql
@@ -283,9 +283,7 @@ def quality_check_suite(run: RunContext, refresh_layers: bool = True) -> DataFra
     counts = counts.select(
         "check_name", F.col("violations").cast("bigint").alias("violations"), (F.col("violations") == 0).alias("passed")
     )
-    stamped = counts.withColumn(
-        "dwh_create_date", F.lit(run.loaded_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    )
+    stamped = add_load_timestamp(counts, run.loaded_at)
     written = run.warehouse.write("gold", "quality_checks", stamped)
     return written.select("check_name", "violations", "passed")
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from starforge.functions import (
     category_id_of,
+    fill_missing,
+    null_after,
     decode_gender_code,
     decode_marital_status,
     decode_product_line,
@@ -33,6 +35,7 @@ from starforge.functions import (
 )
 from starforge.operators.dedupe import latest_per_key
 from starforge.operators.intervals import derive_validity_end
+from starforge.operators.table_ops import drop_null_keys
 from starforge.plans import sql_fragments as q
 from starforge.schemas import RAW_COLUMNS, SILVER_SCHEMAS
 
@@ -50,7 +53,7 @@ def _conform(df: DataFrame, table: str) -> DataFrame:
 
 def parse_customers(raw: DataFrame) -> DataFrame:
     """Customer rows read and decoded, before choosing one row per id; unreadable ids are dropped."""
-    return raw.select(
+    parsed = raw.select(
         parse_unsigned_id(F.col("cst_id")).alias("cst_id"),
         F.rtrim("cst_key").alias("cst_key"),
         F.trim("cst_firstname").alias("cst_firstname"),
@@ -58,7 +61,8 @@ def parse_customers(raw: DataFrame) -> DataFrame:
         decode_marital_status(F.col("cst_marital_status")).alias("cst_marital_status"),
         decode_gender_code(F.col("cst_gndr")).alias("cst_gndr"),
         parse_iso_date(strip_trailing_cr(F.col("cst_create_date"))).alias("cst_create_date"),
-    ).where(F.col("cst_id").isNotNull())
+    )
+    return drop_null_keys(parsed, ["cst_id"])
 
 # The newest create date wins and a missing date loses; the remaining columns
 # only order rows tied on the date, so reruns keep the same row.
@@ -119,7 +123,7 @@ def clean_products(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         category_id_of(F.col("prd_key")).alias("cat_id"),
         product_code_of(F.col("prd_key")).alias("prd_key"),
         F.col("prd_nm"),
-        F.coalesce(parse_whole_number(F.col("prd_cost")), F.lit(0).cast("bigint")).alias("prd_cost"),
+        fill_missing(parse_whole_number(F.col("prd_cost")), 0).cast("bigint").alias("prd_cost"),
         decode_product_line(F.col("prd_line")).alias("prd_line"),
         parse_iso_date(F.col("prd_start_dt")).alias("prd_start_dt"),
         F.col("prd_key").alias(_RAW_KEY),
@@ -223,7 +227,7 @@ def clean_demographics(raw: DataFrame, loaded_at: dt.datetime, as_of: dt.date) -
     return _conform(
         raw.select(
             conformed_demographic_id(F.col("cid")).alias("cid"),
-            F.when(bdate <= as_of_date(as_of), bdate).alias("bdate"),
+            null_after(bdate, as_of_date(as_of)).alias("bdate"),
             normalize_gender(F.col("gen")).alias("gen"),
             load_time(loaded_at),
         ),

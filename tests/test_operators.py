@@ -59,3 +59,29 @@ def test_surrogate_keys_and_running_sum_match_windows(spark):
     summed = running_sum(keyed, order, "id", "s")
     got = sorted(map(tuple, summed.select("k", "start", "id", "n", "s").collect()), key=str)
     assert got == want
+
+
+def test_table_helpers(spark):
+    import datetime as dt
+
+    from starforge.functions import fill_missing, null_after
+    from starforge.operators.checks import check_primary_key, check_unique_grain, distinct_values
+    from starforge.operators.table_ops import add_load_timestamp, drop_null_keys, sort_report, trim_columns
+
+    # Made-up rows with repeats, NULLs and padded text.
+    df = spark.createDataFrame(
+        [(1, " a ", 5), (1, "b", None), (2, "c", -3), (None, " d", 7)], "k int, s string, v int"
+    )
+    assert [r.s for r in sort_report(trim_columns(df, ["s"]), [F.col("s")]).collect()] == ["a", "b", "c", "d"]
+    assert sorted(r.k for r in drop_null_keys(df, ["k"]).collect()) == [1, 1, 2]
+    assert sorted((r.k, r.row_count) for r in check_primary_key(df, ["k"]).collect() if r.k) == [(1, 2)]
+    assert check_primary_key(df, ["k"]).where("k IS NULL").count() == 1
+    assert [(r.k, r.row_count) for r in check_unique_grain(df, ["k"]).collect()] == [(1, 2)]
+    assert distinct_values(df, F.col("k")).count() == 3
+    filled = df.select(fill_missing(F.col("v"), 0).alias("v")).collect()
+    assert sorted(r.v for r in filled) == [-3, 0, 5, 7]
+    dates = spark.createDataFrame([(dt.date(2027, 1, 2),), (dt.date(1900, 1, 1),)], "d date")
+    kept = [r[0] for r in dates.select(null_after(F.col("d"), F.lit("2027-01-01").cast("date"))).collect()]
+    assert kept == [None, dt.date(1900, 1, 1)]
+    stamped = add_load_timestamp(df, dt.datetime(2027, 1, 1))
+    assert dict(stamped.dtypes)["dwh_create_date"] == "timestamp_ntz"

@@ -47,3 +47,23 @@ def test_lookup_pushes_filter_into_scan(spark, odd_run):
 def test_scans_read_only_needed_columns(odd_run):
     p = plan(reports.late_shipments(odd_run))
     assert "sls_sales" not in p.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_top_k_limits_values_before_the_shuffle(odd_run):
+    p = plan(reports.top_products_per_year(odd_run))
+    assert "WindowGroupLimit" in p and "Partial" in p
+
+
+def test_version_neighbours_do_not_gather_a_key(odd_run):
+    # The product plan reads positioned rows; no window is partitioned by the product key alone.
+    p = plan(odd_run.silver("crm_prd_info"))
+    windows = [line for line in p.splitlines() if "Window [" in line]
+    assert windows and all("__part" in line for line in windows)
+
+
+def test_measure_check_parses_once(odd_run):
+    from starforge.plans import quality
+
+    p = plan(quality.sales_measure_check(odd_run))
+    filters = [line for line in p.splitlines() if "Filter" in line]
+    assert all("RLIKE" not in line for line in filters)

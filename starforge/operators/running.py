@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from starforge.operators.positions import PART, POS, position_rows
 
 
-
 def running_sum(df: DataFrame, order_by: Sequence[Column], value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over this row and every row before it in ``order_by`` order.
 

@@ -45,6 +45,7 @@ def run_concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
         futures = {name: pool.submit(task) for name, task in tasks.items()}
         return {name: future.result() for name, future in futures.items()}
 
+
 COUNTS_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
 
@@ -137,6 +138,7 @@ WHERE bdate IS NOT NULL AND NOT coalesce(
   AND try_strptime(trim(bdate, ' '), '%Y-%m-%d') IS NOT NULL, false)
 """
 
+
 # ---------------------------------------------------------------- silver
 
 
@@ -241,6 +243,7 @@ def refresh_gold(run: RunContext) -> DataFrame:
 
 # ---------------------------------------------------------------- check suite
 
+
 CHECKS = {
     "raw_customer_key_check": quality.raw_customer_key_check,
     "product_id_check": quality.product_id_check,
@@ -319,6 +322,7 @@ def warehouse_refresh(
 
 # ---------------------------------------------------------------- DuckDB statements of the counts
 
+
 def _count_sql(label: str, body: str, column: str = "row_count") -> str:
     return f"SELECT '{label}' AS table_name, count(*) AS {column} FROM ({body}) t"
 
@@ -335,10 +339,12 @@ REFRESH_SILVER_SQL = "\nUNION ALL\n".join(
     )
 )
 
+
 REFRESH_GOLD_SQL = gold_sql.GOLD_CTES + "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in GOLD_TABLES
 )
 
+
 QUALITY_CHECK_SUITE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS check_name, count(*) AS violations, count(*) = 0 AS passed "
     f"FROM ({getattr(quality, name.upper() + '_SQL')}) c"

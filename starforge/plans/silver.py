@@ -39,18 +39,23 @@ from starforge.operators.table_ops import drop_null_keys
 from starforge.plans import sql_fragments as q
 from starforge.schemas import RAW_COLUMNS, SILVER_SCHEMAS
 
+
 def load_time(loaded_at: dt.datetime) -> Column:
     """The run's load time as a ``timestamp_ntz`` literal, independent of any time zone."""
     return F.lit(loaded_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz").alias("dwh_create_date")
 
+
 def as_of_date(as_of: dt.date) -> Column:
     return F.lit(as_of.isoformat()).cast("date")
 
+
 def _conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SCHEMAS[table].fields])
 
+
 # ---------------------------------------------------------------- customers
 
+
 def parse_customers(raw: DataFrame) -> DataFrame:
     """Customer rows read and decoded, before choosing one row per id; unreadable ids are dropped."""
     parsed = raw.select(
@@ -64,6 +69,7 @@ def parse_customers(raw: DataFrame) -> DataFrame:
     )
     return drop_null_keys(parsed, ["cst_id"])
 
+
 # The newest create date wins and a missing date loses; the remaining columns
 # only order rows tied on the date, so reruns keep the same row.
 def customer_order() -> list[Column]:
@@ -75,16 +81,19 @@ def customer_order() -> list[Column]:
         ],
     ]
 
+
 def clean_customers(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """One row per readable customer id: the newest record, names trimmed, codes decoded."""
     latest = latest_per_key(parse_customers(raw), ["cst_id"], customer_order())
     return _conform(latest.select("*", load_time(loaded_at)), "crm_cust_info")
 
+
 _CUSTOMER_ORDER_SQL = (
     "cst_create_date DESC NULLS LAST, cst_key ASC NULLS LAST, cst_firstname ASC NULLS LAST, "
     "cst_lastname ASC NULLS LAST, cst_marital_status ASC NULLS LAST, cst_gndr ASC NULLS LAST"
 )
 
+
 PARSED_CUSTOMERS_SQL = f"""
 SELECT {q.unsigned_id('cst_id')} AS cst_id,
        rtrim(cst_key, ' ') AS cst_key,
@@ -97,6 +106,7 @@ SELECT {q.unsigned_id('cst_id')} AS cst_id,
 FROM crm_cust_info
 """
 
+
 CLEAN_CUSTOMERS_SQL = f"""
 SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date,
        TIMESTAMP '__LOADED_AT__' AS dwh_create_date
@@ -108,10 +118,13 @@ FROM (
 WHERE rn = 1
 """
 
+
 # ---------------------------------------------------------------- products
 
+
 _RAW_KEY = "__raw_prd_key"
 
+
 def clean_products(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Product versions with the raw key split, cost defaulted, line decoded and end dates rebuilt.
 
@@ -132,6 +145,7 @@ def clean_products(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     rebuilt = derive_validity_end(parsed, [_RAW_KEY], "prd_start_dt", "prd_end_dt", ties)
     return _conform(rebuilt.select("*", load_time(loaded_at)), "crm_prd_info")
 
+
 CLEAN_PRODUCTS_SQL = f"""
 SELECT prd_id, cat_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt,
        lead(prd_start_dt) OVER (PARTITION BY raw_key ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS LAST,
@@ -151,8 +165,10 @@ FROM (
 ) p
 """
 
+
 # ---------------------------------------------------------------- sales
 
+
 def clean_sales(raw: DataFrame, loaded_at: dt.datetime | None) -> DataFrame:
     """Order lines with dates parsed, ids and measures typed, sales and price repaired.
 
@@ -189,8 +205,10 @@ def clean_sales(raw: DataFrame, loaded_at: dt.datetime | None) -> DataFrame:
         return typed.select(*cols)
     return _conform(typed.select(*cols, load_time(loaded_at)), "crm_sales_details")
 
+
 SALES_COLUMNS = [f.name for f in SILVER_SCHEMAS["crm_sales_details"].fields if f.name != "dwh_create_date"]
 
+
 CLEAN_SALES_SQL = f"""
 SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_ord_dt, sls_ship_dt, sls_due_dt,
        CASE WHEN s IS NULL OR s <= 0 OR s <> q * abs(p) THEN q * abs(p) ELSE s END AS sls_sales,
@@ -211,16 +229,20 @@ FROM (
 ) x
 """
 
+
 # ---------------------------------------------------------------- ERP
 
+
 def conformed_demographic_id(cid: Column) -> Column:
     """ERP demographic customer number as the CRM key: one leading NAS dropped, trailing spaces removed."""
     return F.rtrim(strip_key_prefix(cid))
 
+
 def conformed_location_id(cid: Column) -> Column:
     """ERP location customer number as the CRM key: every ``-`` and trailing spaces removed."""
     return F.rtrim(remove_key_separator(cid))
 
+
 def clean_demographics(raw: DataFrame, loaded_at: dt.datetime, as_of: dt.date) -> DataFrame:
     """Birthdates and genders keyed by the conformed customer number; future birthdates become NULL."""
     bdate = parse_iso_date(F.col("bdate"))
@@ -234,6 +256,7 @@ def clean_demographics(raw: DataFrame, loaded_at: dt.datetime, as_of: dt.date) -
         "erp_cust_az12",
     )
 
+
 CLEAN_DEMOGRAPHICS_SQL = f"""
 SELECT rtrim(regexp_replace(cid, '^[Nn][Aa][Ss]', ''), ' ') AS cid,
        CASE WHEN b <= DATE '__AS_OF__' THEN b END AS bdate,
@@ -243,6 +266,7 @@ SELECT rtrim(regexp_replace(cid, '^[Nn][Aa][Ss]', ''), ' ') AS cid,
 FROM (SELECT *, {q.iso_date('bdate')} AS b FROM erp_cust_az12) d
 """
 
+
 def clean_locations(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """Countries keyed by the conformed customer number; codes become names, blanks unknown."""
     return _conform(
@@ -254,6 +278,7 @@ def clean_locations(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         "erp_loc_a101",
     )
 
+
 CLEAN_LOCATIONS_SQL = f"""
 SELECT rtrim(replace(cid, '-', ''), ' ') AS cid,
        CASE WHEN coalesce(c, '') = '' THEN 'UNKOWN'
@@ -264,14 +289,17 @@ SELECT rtrim(replace(cid, '-', ''), ' ') AS cid,
 FROM (SELECT *, trim({q.strip_cr('cntry')}, ' ') AS c FROM erp_loc_a101) l
 """
 
+
 def clean_categories(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """The category list copied unchanged, with the load time."""
     return _conform(raw.select("*", load_time(loaded_at)), "erp_px_cat_g1v2")
 
+
 CLEAN_CATEGORIES_SQL = """
 SELECT id, cat, subcat, maintetance, TIMESTAMP '__LOADED_AT__' AS dwh_create_date FROM erp_px_cat_g1v2
 """
 
+
 # ---------------------------------------------------------------- typed load
 
 # Columns the typed load reads as numbers, ISO dates and compact dates; the rest stay text.
@@ -279,6 +307,7 @@ TYPED_NUMBERS = {"cst_id", "prd_id", "prd_cost", "sls_cust_id", "sls_sales", "sl
 TYPED_ISO_DATES = {"cst_create_date", "prd_start_dt", "prd_end_dt", "bdate"}
 TYPED_COMPACT_DATES = {"sls_ord_dt", "sls_ship_dt", "sls_due_dt"}
 
+
 def typed_column(name: str) -> Column:
     c = F.col(name)
     if name in TYPED_NUMBERS:
@@ -289,6 +318,7 @@ def typed_column(name: str) -> Column:
         return parse_compact_date(c, trim_leading=True).alias(name)
     return F.trim(c).alias(name)
 
+
 def typed_load(raw: DataFrame, table: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Every column trimmed and safely typed; one typed row per raw row, no filter, no deduplication."""
     cols = [typed_column(c) for c in RAW_COLUMNS[table]]
@@ -296,6 +326,7 @@ def typed_load(raw: DataFrame, table: str, loaded_at: dt.datetime | None = None)
         cols.append(load_time(loaded_at))
     return raw.select(*cols)
 
+
 TYPED_SALES_SQL = f"""
 SELECT trim(sls_ord_num, ' ') AS sls_ord_num,
        trim(sls_prd_key, ' ') AS sls_prd_key,
@@ -309,6 +340,7 @@ SELECT trim(sls_ord_num, ' ') AS sls_ord_num,
 FROM crm_sales_details
 """
 
+
 def build_silver_table(
     table: str, raw: dict[str, DataFrame], loaded_at: dt.datetime, as_of: dt.date
 ) -> DataFrame:

@@ -135,11 +135,8 @@ def warehouse_refresh_from_csv(spark: SparkSession, source_dir: str) -> DataFram
     Returns the rows written per layer and table; the warehouse root, load
     time and as-of date come from the session settings.
     """
-    import os
-
     loaded_at, as_of, warehouse = run_settings(spark, source_dir)
-    paths = {}
-    for table in refresh.RAW_TABLES:
-        csv_file = os.path.join(source_dir, f"{table}.csv")
-        paths[table] = csv_file if os.path.exists(csv_file) else os.path.join(source_dir, table)
+    # A glob alternation matches either `<table>.csv` or a `<table>/` folder of parts, on any file system.
+    base = source_dir.rstrip("/")
+    paths = {table: f"{base}/{table}{{.csv,}}" for table in refresh.RAW_TABLES}
     return refresh.warehouse_refresh(spark, paths, warehouse, loaded_at, as_of)

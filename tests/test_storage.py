@@ -166,3 +166,33 @@ def test_writing_jobs_match_duckdb(spark, odd_dir, odd_duck, name):
 
     run = RunContext.from_session(spark, odd_dir)
     assert_matches_sql(getattr(refresh, name)(run), odd_duck, getattr(refresh, name.upper() + "_SQL"))
+
+
+def test_csv_refresh_accepts_single_files(spark, work):
+    from starforge.jobs import warehouse_refresh_from_csv
+    from starforge.plans.context import WAREHOUSE_CONF
+
+    # Made-up single-file extracts, one row each.
+    extracts = os.path.join(work, "files")
+    os.makedirs(extracts)
+    rows = {
+        "crm_cust_info": "1,CK1,Ann,Lee,S,F,2020-01-01",
+        "crm_prd_info": "1,AB-CD-P1,Bike,10,M,2011-07-01,",
+        "crm_sales_details": "SO1,P1,1,20200101,20200105,20200110,20,2,10",
+        "erp_cust_az12": "NASCK1,1980-01-01,F",
+        "erp_loc_a101": "CK-1,DE",
+        "erp_px_cat_g1v2": "AB_CD,Bikes,Road,Yes",
+    }
+    from starforge.schemas import RAW_COLUMNS
+
+    for t, line in rows.items():
+        with open(os.path.join(extracts, f"{t}.csv"), "w", encoding="utf-8") as f:
+            f.write(",".join(RAW_COLUMNS[t]) + "\n" + line + "\n")
+    spark.conf.set(WAREHOUSE_CONF, os.path.join(work, "wh"))
+    try:
+        counts = {(r.layer, r.table_name): r.row_count for r in warehouse_refresh_from_csv(spark, extracts).collect()}
+    finally:
+        spark.conf.unset(WAREHOUSE_CONF)
+    assert counts[("raw", "crm_sales_details")] == 1
+    assert counts[("gold", "fact_sales")] == 1
+    assert counts[("gold", "dim_customers")] == 1

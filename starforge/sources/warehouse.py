@@ -65,5 +65,5 @@ class Warehouse:
 
     def _register(self, layer: str, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-        self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{self.path(layer, name)}'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {layer}.{name} USING parquet LOCATION '{self.path(layer, name)}'")
         self.spark.sql(f"REFRESH TABLE {layer}.{name}")

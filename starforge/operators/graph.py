@@ -1,53 +1,68 @@
-"""Connected components of a bipartite link table by iterated minimum labels."""
+"""Connected components of a link table in a logarithmic number of rounds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.session import materialize
+from starforge.session import discard, materialize
 
 
-def bipartite_components(links: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
-    """Label every node of a two-sided link table with the smallest right-side node of its component.
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Each linked node with the smallest node it reaches, as ``(node, component)``.
 
-    ``links`` holds ``(left, right)`` pairs. Labels spread by alternating
-    minimum steps: each left node takes the smallest label of its right
-    neighbours, then each right node the smallest label of its left neighbours.
-    The loop ends when no label drops, which takes about half the component
-    diameter in rounds. Each round is two joins and two grouped minimums (map-side
-    combined); the labels are written to the checkpoint folder every round so the lineage stays
-    short and a lost executor replays one round, not all of them.
+    ``links`` holds undirected pairs of any one orderable type; pairs with a
+    NULL and links of a node to itself are ignored, so nodes without another
+    link are absent from the result.
 
-    Returns ``(right_labels, left_labels)`` with columns ``(node, label)``.
+    Every round rewires the links towards smaller nodes twice: first each node
+    hands its larger neighbours to its smallest neighbour, then its smaller
+    ones. Paths halve with each round, so a chain of a thousand nodes needs
+    about ten. A round is grouped minimums (combined before the shuffle) joined
+    back to the links, so a node with very many links is one skewed join key
+    that adaptive execution splits, never a collected group. Each round's links
+    are written to the checkpoint folder and the previous round's removed.
     """
-    edges = links.select(F.col(left).alias("l"), F.col(right).alias("r")).where(
-        F.col("l").isNotNull() & F.col("r").isNotNull()
-    ).distinct()
-    edges = materialize(edges, "component-links")
-    labels = materialize(edges.select(F.col("r").alias("node")).distinct().withColumn("label", F.col("node")), "component-labels")
-    while True:
-        left_labels = (
-            edges.join(labels.withColumnRenamed("node", "r"), "r")
-            .groupBy("l")
-            .agg(F.min("label").alias("label"))
-        )
-        proposed = (
-            edges.join(left_labels, "l")
-            .groupBy(F.col("r").alias("node"))
-            .agg(F.min("label").alias("proposed"))
-        )
-        merged = labels.join(proposed, "node", "left").select(
-            "node", F.least("label", F.coalesce("proposed", "label")).alias("label"), (F.col("proposed") < F.col("label")).alias("__dropped")
-        )
-        merged = materialize(merged, "component-labels")
-        changed = merged.where(F.col("__dropped")).limit(1).count()
-        labels = merged.drop("__dropped")
-        if changed == 0:
+    a, b = F.col(left), F.col(right)
+    current = materialize(
+        links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+        .where(a.isNotNull() & b.isNotNull() & (F.col("high") != F.col("low")))
+        .distinct(),
+        "links",
+    )
+    state = _fingerprint(current)
+    while state[0]:
+        rewired = materialize(_lower_small(_lower_large(current)), "links")
+        before, state = state, _fingerprint(rewired)
+        discard(current)
+        current = rewired
+        if state == before:
             break
-    left_labels = (
-        edges.join(labels.withColumnRenamed("node", "r"), "r")
-        .groupBy(F.col("l").alias("node"))
-        .agg(F.min("label").alias("label"))
+    roots = current.select(F.col("low").alias("node")).distinct().select("node", F.col("node").alias("component"))
+    return current.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
+
+
+def _lower_large(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of the node and its neighbours."""
+    both = links.select(F.col("low").alias("node"), F.col("low").alias("other")).unionByName(
+        links.select(F.col("high").alias("node"), F.col("low").alias("other"))
+    )
+    smallest = both.groupBy(F.col("node").alias("low")).agg(F.min("other").alias("smallest"))
+    return links.join(smallest, "low").select("high", F.col("smallest").alias("low")).distinct()
+
+
+def _lower_small(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
+    moved = links.join(smallest, "high").where(F.col("low") != F.col("smallest"))
+    return (
+        moved.select(F.col("low").alias("high"), F.col("smallest").alias("low"))
+        .unionByName(smallest.select("high", F.col("smallest").alias("low")))
+        .distinct()
     )
-    return labels, left_labels
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Row count and an order-free checksum: equal for equal sets of links."""
+    checksum = F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))
+    return tuple(links.agg(F.count(F.lit(1)), checksum).first())

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import parse_unsigned_id
-from starforge.operators.graph import bipartite_components
+from starforge.operators.graph import connected_components
 from starforge.plans.context import RunContext
 from starforge.plans.silver import CLEAN_DEMOGRAPHICS_SQL, CLEAN_LOCATIONS_SQL
 from starforge.plans.sql_fragments import unsigned_id
+from starforge.session import materialize
 
 
 def customer_identity_clusters(run: RunContext) -> DataFrame:
@@ -31,9 +32,15 @@ def customer_identity_clusters(run: RunContext) -> DataFrame:
         .distinct()
     )
     links = crm.where(F.col("id").isNotNull() & F.col("number").isNotNull())
-    number_labels, id_labels = bipartite_components(links, "id", "number")
-    labelled = numbers.join(number_labels.withColumnRenamed("node", "number"), "number", "left").select(
-        "number", F.coalesce("label", "number").alias("cluster_number")
+    # All numbers of one id are linked through the smallest of them.
+    anchors = links.groupBy("id").agg(F.min("number").alias("anchor"))
+    pairs = links.join(anchors, "id").select("number", "anchor")
+    components = materialize(connected_components(pairs, "number", "anchor"), "identity-components")
+    labelled = numbers.join(components.withColumnRenamed("node", "number"), "number", "left").select(
+        "number", F.coalesce("component", "number").alias("cluster_number")
+    )
+    id_labels = anchors.join(components, anchors["anchor"] == components["node"], "left").select(
+        F.coalesce("component", "anchor").alias("label")
     )
     sizes = labelled.groupBy("cluster_number").agg(F.count(F.lit(1)).alias("numbers_in_cluster"))
     ids = id_labels.groupBy(F.col("label").alias("cluster_number")).agg(F.count(F.lit(1)).alias("ids_in_cluster"))

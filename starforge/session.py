@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,31 +35,62 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir`` when the context has none yet; without
     that setting, a ``_checkpoints`` folder under ``spark.sql.warehouse.dir``.
+    That fallback is refused on a cluster when it lies on a machine's own disk,
+    where other executors would not find what one of them writes.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        try:
-            configured = spark.conf.get("spark.checkpoint.dir")
-        except Exception:  # the key is simply absent
-            configured = None
-    if not configured:
-        # The warehouse folder is shared by every executor, so lineage cuts can live beside the tables.
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        if _machine_local(configured) and not sc.master.startswith("local"):
+            raise ValueError(f"{configured} is local to one machine; set spark.checkpoint.dir to a folder all executors share")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def _machine_local(path: str) -> bool:
+    return path.startswith(("file:", "/"))
+
+
+# Folder of each frame that materialize() returned and that is still referenced.
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path for intermediate files in the checkpoint folder, removed when the session's JVM ends."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    file_system, hadoop_path = _hadoop(spark, path)
+    file_system.deleteOnExit(hadoop_path)
+    return path
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and return the written rows.
 
     This cuts the lineage like ``checkpoint()`` but computes the input only
-    once, and later reads are columnar. Each call writes a new folder.
+    once, and later reads are columnar. Each call writes a new folder, which
+    goes with :func:`discard` or at the end of the session.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    path = new_folder(spark, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    _written[written] = path
+    return written
+
+
+def discard(*frames: DataFrame) -> None:
+    """Remove the files of frames that :func:`materialize` returned and nothing reads any more."""
+    for df in frames:
+        path = _written.pop(df, None)
+        if path:
+            file_system, hadoop_path = _hadoop(df.sparkSession, path)
+            file_system.delete(hadoop_path, True)
+
+
+def _hadoop(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from starforge.functions import parse_unsigned_id
-from starforge.operators.graph import bipartite_components
+from starforge.operators import graph
 from starforge.plans.identity import customer_identity_clusters
 
 
@@ -50,9 +50,19 @@ def test_clusters_match_union_find(odd_run):
     assert got == want
 
 
-def test_long_chain_converges(spark):
-    # Made-up links forming one chain: id k links numbers k and k+1.
-    links = spark.createDataFrame([(k, f"N{k:03d}") for k in range(30)] + [(k, f"N{k + 1:03d}") for k in range(30)], "l int, r string")
-    labels, left = bipartite_components(links, "l", "r")
-    assert {r.label for r in labels.collect()} == {"N000"}
-    assert left.count() == 30
+def test_long_chain_needs_few_rounds(spark, monkeypatch):
+    # Made-up links forming one chain of 1,000 numbers.
+    rounds = []
+    lower = graph._lower_large
+    monkeypatch.setattr(graph, "_lower_large", lambda links: rounds.append(1) or lower(links))
+    links = spark.range(999).selectExpr("id AS l", "id + 1 AS r")
+    found = graph.connected_components(links, "l", "r").collect()
+    assert len(found) == 1000 and {r.component for r in found} == {0}
+    assert len(rounds) <= 20
+
+
+def test_components_ignore_nulls_repeats_and_self_links(spark):
+    links = spark.createDataFrame([(1, 2), (2, 1), (2, 5), (7, 7), (None, 3), (9, 8)], "l long, r long")
+    found = {tuple(r) for r in graph.connected_components(links, "l", "r").collect()}
+    assert found == {(1, 1), (2, 1), (5, 1), (8, 8), (9, 8)}
+    assert graph.connected_components(links.limit(0), "l", "r").count() == 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import simhash
+from starforge.llm import byte_pairs, simhash
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +20,19 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of its ids and of the bytes decoded from them."""
+    return token_digests(read_table(spark, folder, "documents"))
+
+
+def token_digests(docs: DataFrame) -> DataFrame:
+    ranks = byte_pairs.read_rank_file()
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, ranks), ranks)
+    return decoded.select(
+        F.col("id").alias("doc_id"),
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"),
+    )

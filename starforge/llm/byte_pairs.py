@@ -13,9 +13,10 @@ from __future__ import annotations
 import base64
 import functools
 import os
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 # The split pattern of the public byte-level vocabularies: pieces are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Entries of a task's lookup tables before they start anew.
-_CACHED = 300_000
+_CACHED = 200_000
 
 
 class Vocabulary:
@@ -46,8 +47,13 @@ class Vocabulary:
                 if len(parts) == 2:
                     self.halves[rank] = (parts[0], parts[1])
                     self.merged[parts[0], parts[1]] = rank
+        self.finder = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self.finder.add_word(token.decode("latin-1"), (len(token), rank))
+        self.finder.make_automaton()
         # For each token, which others may follow it, as far as that was asked.
         self._after: list[dict[int, bool]] = [{} for _ in self.tokens]
+        self._asked = 0
 
     def _merge(self, data: bytes, below: int) -> list[int]:
         """``data`` after all merges into tokens of ranks under ``below``."""
@@ -65,28 +71,29 @@ class Vocabulary:
         here from the last one back: if the tokens that touch at the border
         could have merged before the merge just undone, they would have.
         """
+        if self._asked == 4 * _CACHED:
+            self._asked = 0
+            for answers in self._after:
+                answers.clear()
+        self._asked += 1
         known = self._after[a][b] = (a, b) not in self.merged and self._border_holds(a, b)
         return known
 
     def last_tokens(self, data: bytes, last: list[int], stop: Callable[[int], bool] | None = None) -> None:
         """Add the last token of each prefix of ``data`` that is longer than ``last``, until ``stop`` says so."""
-        token_of, after, longest = self.ranks.get, self._after, self.longest
-        for end in range(len(last) + 1, len(data) + 1):
-            start = end
-            while start and end - start < longest:
-                start -= 1
-                token = token_of(data[start:end])
-                if token is not None:
-                    if not start:
-                        break
-                    before = last[start - 1]
-                    fits = after[before].get(token)
-                    if fits or (fits is None and self.may_follow(before, token)):
-                        break
-            else:
-                raise ValueError("the vocabulary lacks a single byte")
+        after, found = self._after, len(last)
+        # Latin-1 has one character for each byte. Matches come by their end, the longest first.
+        for at, (size, token) in self.finder.iter(data.decode("latin-1"), max(0, found - self.longest)):
+            if at < found:
+                continue
+            if at >= size:
+                before = last[at - size]
+                fits = after[before].get(token)
+                if not (fits or (fits is None and self.may_follow(before, token))):
+                    continue
             last.append(token)
-            if stop is not None and stop(end):
+            found += 1
+            if stop is not None and stop(found):
                 return
 
     def tokens_until(self, last: list[int], end: int) -> list[int]:
@@ -162,7 +169,7 @@ class Splitter(dict):
     """Encodes texts piece by piece, looking up what it has met before.
 
     A space before a visible character always starts a piece, so texts are cut
-    there first and the ids of each such stretch are kept: keys are stretches
+    there first and the ids of each such stretch are kept, four bytes an id: keys are stretches
     without that space. Once full, the table starts anew and takes over what is
     still in use from the one before.
     """
@@ -170,13 +177,13 @@ class Splitter(dict):
     def __init__(self, vocabulary: Vocabulary, pattern: str) -> None:
         super().__init__()
         self.vocabulary = vocabulary
-        self.earlier: dict[str, tuple[int, ...]] = {}
-        self.encode_piece = functools.lru_cache(_CACHED)(lambda piece: vocabulary.encode(piece.encode()))
+        self.earlier: dict[str, bytes] = {}
+        self.encode_piece = functools.lru_cache(_CACHED)(lambda piece: array("i", vocabulary.encode(piece.encode())).tobytes())
         self.pieces = regex.compile(pattern).findall
         self.loose_space = regex.compile(r" (?:\s|$)").search
         self.starts = regex.compile(r"(?= \S)", regex.V1).split
 
-    def __missing__(self, stretch: str) -> tuple[int, ...]:
+    def __missing__(self, stretch: str) -> bytes:
         ids = self.earlier.get(stretch) or self.encode_pieces(" " + stretch)
         if len(stretch) < 100:
             if len(self) >= _CACHED:
@@ -185,8 +192,8 @@ class Splitter(dict):
             self[stretch] = ids
         return ids
 
-    def encode_pieces(self, text: str) -> tuple[int, ...]:
-        return tuple(i for piece in self.pieces(text) for i in self.encode_piece(piece))
+    def encode_pieces(self, text: str) -> bytes:
+        return b"".join(map(self.encode_piece, self.pieces(text)))
 
     def encode(self, text: str) -> np.ndarray:
         if self.loose_space(text) is None:
@@ -194,12 +201,15 @@ class Splitter(dict):
         else:
             first, *rest = self.starts(text)
             rest = [stretch[1:] for stretch in rest]
-        return np.fromiter(chain(self.encode_pieces(first), chain.from_iterable(map(self.__getitem__, rest))), np.int32)
+        return np.frombuffer(self.encode_pieces(first) + b"".join(map(self.__getitem__, rest)), np.int32)
+
+
+def _ranks(rank_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
 
 
-@functools.lru_cache(2)
 def load_vocabulary(rank_file: bytes) -> Vocabulary:
-    return Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())})
+    return Vocabulary(_ranks(rank_file))
 
 
 @functools.lru_cache(2)
@@ -236,9 +246,9 @@ def decode_ids(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """``(id, ids)`` rows with ``data``, the bytes that the ids stand for."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = load_vocabulary(rank_file).tokens.__getitem__
+        token = {rank: token for token, rank in _ranks(rank_file).items()}.__getitem__
         for batch in batches:
-            data = [b"".join(map(token, ids.values.to_pylist())) if ids.is_valid else b"" for ids in batch.column(1)]
+            data = [b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(data, pa.binary())], ["id", "ids", "data"])
 
     source = encoded.select("id", "ids")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 # The split pattern of the public byte-level vocabularies: pieces are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Entries of a task's lookup tables before they start anew.
-_CACHED = 200_000
+_CACHED = 120_000
 
 
 class Vocabulary:
@@ -208,6 +208,7 @@ def _ranks(rank_file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
 
 
+@functools.lru_cache(2)
 def load_vocabulary(rank_file: bytes) -> Vocabulary:
     return Vocabulary(_ranks(rank_file))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import byte_pairs, simhash
+from starforge.llm import byte_pairs, repeated_text, simhash
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +36,16 @@ def token_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("data", 256).alias("decoded_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's bytes, how many of them repeat earlier text of the corpus, and a digest of the rest."""
+    cut = repeated_text.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    lengths = F.transform("removed", lambda span: (span["stop"] - span["start"]).cast("bigint"))
+    return cut.select(
+        "row.doc_id",
+        "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, n: total + n).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -160,19 +160,15 @@ def _window_parts(around: bytes, parts: int) -> list[int]:
 def window_buckets(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Those of ``starts`` whose windows occur twice or more in ``data``, with equal numbers for equal windows.
 
-    Positions begin in the bucket of their first 8 bytes. Buckets are refined
-    by sorting on the pair of a position's bucket and the bucket at a later
-    offset; the refined numbers serve the next step, and positions alone in
-    their bucket leave.
+    Positions begin in the bucket of their first ``GRAM`` bytes. Buckets are
+    refined by sorting on the pair of a position's bucket and the bucket at a
+    later offset; the refined numbers serve the next step, and positions alone
+    in their bucket leave.
     """
-    codes = data.astype(np.uint64)
-    for size in (1, 2, 4):
-        codes = codes[:-size] << np.uint64(8 * size) | codes[size:]
-    eight = np.unique(codes, return_inverse=True)[1].astype(np.uint64)
-    sixteen = np.unique(eight[:-8] << np.uint64(32) | eight[8:], return_inverse=True)[1].astype(np.uint64)
-    bucket = sixteen[starts]
-    for offset in (*range(16, WINDOW - 16, 16), WINDOW - 16):
-        pair = bucket << np.uint64(32) | sixteen[starts + offset]
+    grams = np.unique(_gram_hashes(data), return_inverse=True)[1].astype(np.uint64)
+    bucket = grams[starts]
+    for offset in (*range(GRAM, WINDOW - GRAM, GRAM), WINDOW - GRAM):
+        pair = bucket << np.uint64(32) | grams[starts + offset]
         _, bucket, members = np.unique(pair, return_inverse=True, return_counts=True)
         several = members[bucket] > 1
         starts, bucket = starts[several], bucket[several].astype(np.uint64)
@@ -190,8 +186,9 @@ def _later_windows(group: pa.Table) -> pa.Table:
     row = np.repeat(np.arange(len(around)), counts)
     offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     mine = np.ones(len(row), bool)
-    for i in np.flatnonzero(group["parts"].to_numpy() > 1):
-        mine[row == i] = np.array(_window_parts(around[i], group["parts"][i].as_py())) == group["part"][i].as_py()
+    part, parts, first = group["part"].to_numpy(), group["parts"].to_numpy(), np.cumsum(counts) - counts
+    for i in np.flatnonzero(parts > 1):
+        mine[first[i] : first[i] + counts[i]] = np.array(_window_parts(around[i], int(parts[i]))) == part[i]
     places = begins[row] + offset
     starts, bucket = window_buckets(np.frombuffer(b"".join(around), np.uint8), places[mine])
     chosen = np.searchsorted(places, starts)

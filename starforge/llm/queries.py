@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import byte_pairs, repeated_text, simhash
+from starforge.llm import byte_pairs, line_cleaning, mixing, repeated_text, simhash
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text statistics and whether it is kept after cleaning its lines."""
+    assessed = line_cleaning.assess_documents(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return assessed.select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost"
+    )
+
+
+def balanced_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance, and whether it is drawn, in a sample balanced by source, language and topic."""
+    return balance(read_table(spark, folder, "documents")).select(
+        "row.doc_id", "source", "lang", "topic", "tokens", "probability", "sampled"
+    )
+
+
+def balance(docs: DataFrame) -> DataFrame:
+    properties = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic_of(F.col("text"))}
+    return mixing.sample_to_targets(docs, properties, tokens=F.regexp_count("text", F.lit(r"\S+")))

@@ -24,7 +24,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the bytes decoded from them."""
-    return token_digests(read_table(spark, folder, "documents"))
+    return token_digests(read_table(spark, folder, "documents")).drop("ids")
 
 
 def token_digests(docs: DataFrame) -> DataFrame:
@@ -33,6 +33,7 @@ def token_digests(docs: DataFrame) -> DataFrame:
     return decoded.select(
         F.col("id").alias("doc_id"),
         F.size("ids").cast("bigint").alias("n_tokens"),
+        "ids",
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("data", 256).alias("decoded_sha256"),
     )

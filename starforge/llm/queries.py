@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import byte_pairs, line_cleaning, mixing, repeated_text, simhash
+from starforge.llm import byte_pairs, line_cleaning, mixing, quality_model, repeated_text, simhash, vector_groups
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +70,23 @@ def balanced_sample(spark: SparkSession, folder: str) -> DataFrame:
 def balance(docs: DataFrame) -> DataFrame:
     properties = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic_of(F.col("text"))}
     return mixing.sample_to_targets(docs, properties, tokens=F.regexp_count("text", F.lit(r"\S+")))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score from a model that never saw the held-out fifth of the ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    model = quality_model.train(docs.where(~held_out), labels.where(~held_out))
+    scores = quality_model.score_documents(docs, model).withColumnRenamed("id", "doc_id")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near duplicates of its label and the smallest id of its group, which is kept."""
+    groups = vector_groups.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+    return groups.select(
+        F.col("id").alias("vec_id"),
+        "n_links",
+        F.col("component").alias("component_id"),
+        F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"),
+    )

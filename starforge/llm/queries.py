@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import byte_pairs, line_cleaning, mixing, quality_model, repeated_text, simhash, vector_groups
+from starforge.llm import byte_pairs, licences, line_cleaning, mixing, page_text, quality_model, repeated_text, simhash, vector_groups, warc
+from starforge.session import new_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +91,56 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         F.col("component").alias("component_id"),
         F.coalesce(F.col("id") == F.col("component"), F.lit(True)).alias("kept"),
     )
+
+
+def documents_by_licence(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states, with the known sentences it holds."""
+    return licences.find_licences(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, equal payloads once, and report what the archives hold."""
+    warc.register(spark)
+    path = new_folder(spark, "page-archives")
+    page_records(read_table(spark, folder, "pages")).write.format("warc").mode("append").save(path)
+    records = spark.read.format("warc").load(path)
+    page_id = lambda column: F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).try_cast("bigint")
+    return records.select(
+        page_id("record_id").alias("page_id"),
+        F.coalesce(F.octet_length("payload"), "payload_bytes").cast("bigint").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type",
+        page_id("refers_to").alias("refers_to"),
+    )
+
+
+def page_records(pages: DataFrame, smallest_revisit: int = 100) -> DataFrame:
+    """A WARC record per page; later pages whose payload of ``smallest_revisit`` bytes or more is equal only refer to the first."""
+    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
+    rows = pages.select("page_id", F.col("url").alias("target_uri"), payload.alias("payload")).withColumns(
+        {"digest": F.sha2("payload", 256), "payload_bytes": F.octet_length("payload").cast("bigint")}
+    )
+    repeated = (
+        rows.where(F.col("payload_bytes") >= smallest_revisit)
+        .groupBy("digest")
+        .agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("pages"))
+        .where("pages > 1")
+        .select("digest", "first_id")
+    )
+    revisit = F.col("first_id") != F.col("page_id")
+    urn = lambda column: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(column).cast("string"), F.lit("")), F.lit(">"))
+    return rows.join(repeated, "digest", "left").select(
+        urn("page_id").alias("record_id"),
+        F.when(revisit, "revisit").otherwise("response").alias("record_type"),
+        "target_uri",
+        F.when(revisit, urn("first_id")).alias("refers_to"),
+        F.concat(F.lit("sha256:"), "digest").alias("payload_digest"),
+        "payload_bytes",
+        F.when(revisit, None).otherwise(F.col("payload")).alias("payload"),
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page and its length."""
+    texts = page_text.extract_text(read_table(spark, folder, "pages"))
+    return texts.select(F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))

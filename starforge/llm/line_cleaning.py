@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 _SPACES = r"[\x20\x09-\x0D]+"
 # Marks counted as symbols of a text.
 _SYMBOLS = "#*$%&|<>"
-# A line fails if more than this share of its visible characters is punctuation or symbols.
-MAX_PUNCTUATION = 0.2
+# A line fails if more than this share of its characters is punctuation or symbols.
+MAX_PUNCTUATION = 0.15
 # A line is navigation if it holds at least three separators and one for every so many words.
 WORDS_PER_SEPARATOR = 5
-_SEPARATOR = r"(?:^|\s)(?:\||»|›|>|·|•|/|::)(?=\s|$)"
+_SEPARATOR = r"[|»›·•]"
 # Phrases of pages around a text rather than of the text.
 BOILERPLATE = (
-    "accept (?:all )?cookies", "uses? cookies", "cookie policy", "privacy policy", "terms of (?:use|service)", "all rights reserved",
-    "enable javascript", "lorem ipsum", "click here", "skip to (?:main )?content", "subscribe to our", "sign up for our",
+    "accept cookies", "accept all cookies", "uses cookies", "use cookies", "cookie policy", "privacy policy", "terms of service",
+    "terms of use", "all rights reserved", "enable javascript", "lorem ipsum", "click here", "subscribe to our", "skip to content",
 )
-# A document is rejected if lines with more than this share of its visible characters fail.
+# A document is rejected if lines with more than this share of its characters fail.
 MAX_LOST = 0.3
 
 
@@ -31,27 +31,30 @@ def split_words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), _SPACES), lambda word: word != "")
 
 
-def _visible(text: Column) -> Column:
-    return F.char_length(F.regexp_replace(text, r"\s+", ""))
-
-
 def line_passes(line: Column) -> Column:
     """Whether a line holds text: not mostly punctuation, no row of links, no phrase of a page's frame."""
-    marks = F.char_length(F.regexp_replace(line, r"[\p{L}\p{M}\p{N}\s]+", ""))
+    marks = F.regexp_count(line, F.lit(r"[^\p{L}\p{M}\p{N}\s]"))
     separators = F.regexp_count(line, F.lit(_SEPARATOR))
     words = F.regexp_count(line, F.lit(r"\S+"))
     navigation = (separators >= 3) & (separators * WORDS_PER_SEPARATOR >= words - separators)
-    return ~((marks > MAX_PUNCTUATION * _visible(line)) | navigation | line.rlike("(?i)" + "|".join(BOILERPLATE)))
+    framed = F.lower(line).rlike("|".join(BOILERPLATE))
+    return ~((marks > MAX_PUNCTUATION * F.char_length(line)) | navigation | framed)
 
 
-def _repeated_words(windows: Column) -> Column:
-    """Words inside those of the sorted ``(hash, at)`` windows of three words that occur twice or more."""
-    again = F.filter(
-        windows,
-        lambda w, i: F.coalesce(w["hash"] == F.get(windows, i - 1)["hash"], F.lit(False))
-        | F.coalesce(w["hash"] == F.get(windows, i + 1)["hash"], F.lit(False)),
-    )
-    return F.sort_array(F.transform(again, lambda w: w["at"]))
+# Bits that hold a window's place when windows are sorted by hash and place in one number.
+_PLACE_BITS = 24
+
+
+def _repeated_windows(hashes: Column, packed: Column) -> Column:
+    """Places, in order, of windows that occur twice or more; ``packed`` are their sorted hashes with places."""
+    place = lambda window: window.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+
+    def same(window: Column, other: Column) -> Column:
+        near = F.shiftrightunsigned(window.bitwiseXOR(other), _PLACE_BITS) == 0
+        return F.coalesce(near & (F.get(hashes, place(window)) == F.get(hashes, place(other))), F.lit(False))
+
+    again = F.filter(packed, lambda w, i: same(w, F.get(packed, i - 1)) | same(w, F.get(packed, i + 1)))
+    return F.sort_array(F.transform(again, place))
 
 
 def assess_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -61,7 +64,7 @@ def assess_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ``n_repeat_words`` describe the whole text. ``base_failed`` marks texts
     under 50 words and those with over half of their words in repeated windows
     of three words. ``clean_text`` holds the lines that pass
-    :func:`line_passes`, blank ones included; ``lost`` is the share of visible
+    :func:`line_passes`, blank ones included; ``lost`` is the share of
     characters in the others. ``kept`` is true for texts that pass the base
     rules and lose at most :data:`MAX_LOST`.
 
@@ -72,14 +75,14 @@ def assess_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text_col).alias("text"))
     rows = rows.select("row", text.alias("text"), split_words(text).alias("words"), F.split(text, "\n").alias("lines"))
     words = F.col("words")
-    window = lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at"))
+    window = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
     starts = F.when(F.size("words") >= 3, F.sequence(F.lit(0), F.size("words") - 3)).otherwise(F.array().cast("array<int>"))
     rows = rows.select(
         "row",
         "text",
         F.size("words").cast("bigint").alias("n_words"),
         F.array_join("words", "").alias("letters"),
-        F.sort_array(F.transform(starts, window)).alias("windows"),
+        F.transform(starts, window).alias("hashes"),
         F.transform(F.filter("lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]")), lambda line: F.xxhash64(line)).alias("full_lines"),
         F.filter("lines", line_passes).alias("passed"),
     )
@@ -89,12 +92,14 @@ def assess_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.char_length("letters").cast("bigint").alias("word_chars"),
         (F.char_length("letters") - F.char_length(F.translate("letters", _SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
         (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("bigint").alias("n_dup_lines"),
-        _repeated_words(F.col("windows")).alias("again"),
+        "hashes",
+        F.sort_array(F.transform("hashes", lambda h, i: F.shiftleft(h, _PLACE_BITS).bitwiseOR(i.cast("bigint")))).alias("packed"),
         F.array_join("passed", "\n").alias("clean_text"),
-        _visible(F.col("text")).alias("visible"),
+        F.char_length("text").alias("size"),
     )
+    rows = rows.withColumn("again", _repeated_windows(F.col("hashes"), F.col("packed"))).drop("hashes", "packed")
     reach = F.transform("again", lambda at, i: F.least(F.lit(3), F.coalesce(F.get("again", i + 1) - at, F.lit(3))).cast("bigint"))
     rows = rows.withColumn("n_repeat_words", F.aggregate(reach, F.lit(0).cast("bigint"), lambda total, n: total + n))
     rows = rows.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-    rows = rows.withColumn("lost", F.coalesce(1 - _visible(F.col("clean_text")) / F.nullif("visible", F.lit(0)), F.lit(0.0)))
-    return rows.withColumn("kept", ~F.col("base_failed") & (F.col("lost") <= MAX_LOST)).drop("again", "visible")
+    rows = rows.withColumn("lost", F.coalesce(1 - F.char_length("clean_text") / F.nullif("size", F.lit(0)), F.lit(0.0)))
+    return rows.withColumn("kept", ~F.col("base_failed") & (F.col("lost") <= MAX_LOST)).drop("again", "size")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass, field
 
 import os
@@ -134,7 +135,9 @@ def run_settings(spark: SparkSession, source_dir: str) -> tuple[dt.datetime, dt.
     root = _conf(spark, WAREHOUSE_CONF)
     if root is None:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{base}/starforge/{os.path.basename(source_dir.rstrip('/'))}"
+        source = source_dir.rstrip("/")
+        # Folders of equal names elsewhere have tables of their own.
+        root = f"{base}/starforge/{os.path.basename(source)}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
     return loaded_at, as_of_date, Warehouse(spark, root)
 
 

@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from starforge.functions import parse_iso_date
+from starforge.functions import parse_unsigned_id, parse_iso_date
 from starforge.operators.table_ops import RetypeError, add_load_timestamp, retype_column, update_where
 from starforge.plans import gold as gold_sql
 from starforge.plans import quality
 from starforge.plans import silver as silver_sql
 from starforge.plans.context import RunContext
 from starforge.plans.silver import build_silver_table, typed_load
-from starforge.schemas import GOLD_TABLES, RAW_TABLES, raw_schema
+from starforge.schemas import GOLD_TABLES, RAW_TABLES
 from starforge.sources.csv_extracts import read_csv_extract
 from starforge.sources.warehouse import Warehouse
 
@@ -60,14 +60,12 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]], schema: StructTy
 def land_raw_extracts(spark: SparkSession, extract_paths: dict[str, str], warehouse: Warehouse) -> DataFrame:
     """Land each CSV extract as an all-text raw table, replacing earlier contents.
 
-    The raw tables are dropped and recreated with their declared schemas first.
     A header that differs from the schema or a line with the wrong number of
-    fields fails that extract's load.
+    fields fails that extract's load, and its last good table stays.
     """
     warehouse.create_layer("raw")
 
     def land(table: str) -> int:
-        warehouse.recreate_table("raw", table, raw_schema(table))
         return warehouse.write("raw", table, read_csv_extract(spark, extract_paths[table], table)).count()
 
     landed = run_concurrently({t: (lambda t=t: land(t)) for t in RAW_TABLES})
@@ -196,16 +194,17 @@ def typed_load_tables(run: RunContext) -> DataFrame:
 
 
 def customer_lookup(run: RunContext, customer_id: int = 10001) -> DataFrame:
-    """The silver record of one customer, refreshed for this run; the filter is pushed into the Parquet scan."""
-    table = clean_customers(run)
-    return table.where(F.col("cst_id") == F.lit(customer_id).cast("bigint"))
+    """The cleansed record of one customer; only the raw rows of that id are cleansed, and nothing is written."""
+    wanted = F.lit(customer_id).cast("bigint")
+    rows = run.raw["crm_cust_info"].where(parse_unsigned_id(F.col("cst_id")) == wanted)
+    return build_silver_table("crm_cust_info", run.raw | {"crm_cust_info": rows}, run.loaded_at, run.as_of)
 
 
 # ---------------------------------------------------------------- gold
 
 
 def write_gold_layer(run: RunContext) -> dict[str, DataFrame]:
-    """Write both dimensions, then the fact joined to the written keys, and publish all three by name.
+    """Write both dimensions, then the fact joined to the written keys, and switch to all three together.
 
     The run reads the written tables from then on, so the fact's surrogate keys
     are exactly those of the dimensions beside it.
@@ -214,23 +213,25 @@ def write_gold_layer(run: RunContext) -> dict[str, DataFrame]:
 
     wh = run.warehouse
     wh.create_layer("gold")
-    dims = run_concurrently(
+    versions = run_concurrently(
         {
-            "dim_customers": lambda: wh.write(
+            "dim_customers": lambda: wh.stage(
                 "gold",
                 "dim_customers",
                 build_dim_customers(run.silver("crm_cust_info"), run.silver("erp_cust_az12"), run.silver("erp_loc_a101")),
             ),
-            "dim_products": lambda: wh.write(
+            "dim_products": lambda: wh.stage(
                 "gold", "dim_products", build_dim_products(run.silver("crm_prd_info"), run.silver("erp_px_cat_g1v2"))
             ),
         }
     )
-    dim_c, dim_p = dims["dim_customers"], dims["dim_products"]
-    fact = wh.write("gold", "fact_sales", build_fact_sales(run.silver("crm_sales_details"), dim_p, dim_c))
+    written = {name: wh.staged("gold", name, version) for name, version in versions.items()}
+    fact = build_fact_sales(run.silver("crm_sales_details"), written["dim_products"], written["dim_customers"])
+    versions["fact_sales"] = wh.stage("gold", "fact_sales", fact)
+    written["fact_sales"] = wh.staged("gold", "fact_sales", versions["fact_sales"])
+    wh.switch("gold", versions)
     for name in GOLD_TABLES:
         wh.publish(name)
-    written = {"dim_customers": dim_c, "dim_products": dim_p, "fact_sales": fact}
     run.adopt("gold", written)
     return written
 

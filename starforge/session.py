@@ -94,3 +94,32 @@ def discard(*frames: DataFrame) -> None:
 def _hadoop(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _hadoop(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file of any storage that Spark reaches."""
+    file_system, hadoop_path = _hadoop(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Put a small text file in place of any earlier one in a single step."""
+    written = f"{path}-{uuid.uuid4().hex}"
+    file_system, source = _hadoop(spark, written)
+    stream = file_system.create(source)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    fs = spark._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 1)
+    overwrite[0] = getattr(fs, "Options$Rename").OVERWRITE
+    context = fs.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(file_system.makeQualified(source), file_system.makeQualified(fs.Path(path)), overwrite)

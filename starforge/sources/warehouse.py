@@ -1,15 +1,23 @@
 """Layered Parquet tables registered in the session catalog.
 
 Each layer (``raw``, ``silver``, ``gold``) is a catalog namespace whose tables
-live under one root folder. A write replaces the table's contents, so a rerun
-after a failure converges on the same tables.
+live under one root folder. A write makes a new version of the table in a
+folder of its own and switches to it once it is complete, so a failed write
+leaves the last good version, and what is being read stays readable. Earlier
+versions remain until the storage's own retention removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.session import path_exists, read_text, replace_text
+
 LAYERS = ("raw", "silver", "gold")
+_CURRENT = "_current"
 
 
 class Warehouse:
@@ -20,33 +28,49 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
+        """The folder of the table's current version."""
+        folder = f"{self.root}/{layer}/{name}"
+        return f"{folder}/{read_text(self.spark, f'{folder}/{_CURRENT}').strip()}"
+
+    def exists(self, layer: str, name: str) -> bool:
+        return path_exists(self.spark, f"{self.root}/{layer}/{name}/{_CURRENT}")
 
     def create_layer(self, layer: str) -> None:
         """Create the layer's namespace when absent."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
 
     def recreate_table(self, layer: str, name: str, schema) -> None:
-        """Drop the table and recreate it empty with ``schema``."""
-        self.create_layer(layer)
-        empty = self.spark.createDataFrame([], schema)
-        empty.write.mode("overwrite").parquet(self.path(layer, name))
-        self._register(layer, name)
+        """Make an empty version with ``schema`` the current one."""
+        self.write(layer, name, self.spark.createDataFrame([], schema))
 
     def recreate_tables(self, layer: str, schemas: dict) -> None:
-        """Create the layer's namespace, then drop and recreate each named table empty."""
+        """Create the layer's namespace, then make each named table empty."""
         for name, schema in schemas.items():
             self.recreate_table(layer, name, schema)
 
+    def stage(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as a new version that nobody reads before :meth:`switch`; returns the version's name."""
+        version = f"version-{uuid.uuid4().hex}"
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(f"{self.root}/{layer}/{name}/{version}")
+        return version
+
+    def staged(self, layer: str, name: str, version: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{layer}/{name}/{version}")
+
+    def switch(self, layer: str, versions: Mapping[str, str]) -> None:
+        """Make staged versions of a layer's tables the current ones, all after all are complete."""
+        self.create_layer(layer)
+        for name, version in versions.items():
+            replace_text(self.spark, f"{self.root}/{layer}/{name}/{_CURRENT}", version)
+        for name in versions:
+            self._register(layer, name)
+
     def write(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Replace the table's contents with ``df`` and return the table as written."""
-        self.create_layer(layer)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
-        self._register(layer, name)
-        return self.read(layer, name)
+        version = self.stage(layer, name, df, partition_by)
+        self.switch(layer, {name: version})
+        return self.staged(layer, name, version)
 
     def append(self, layer: str, name: str, df: DataFrame) -> None:
         """Add ``df``'s rows to an existing table, matching columns by name."""
@@ -60,10 +84,10 @@ class Warehouse:
         return df.select(*cols) if cols else df
 
     def publish(self, name: str, layer: str = "gold") -> None:
-        """Expose a written table under its bare name for SQL users."""
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {layer}.{name}")
+        """Expose a written table under its bare name to SQL users of every session on this catalog."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{self.path(layer, name)}`")
 
     def _register(self, layer: str, name: str) -> None:
+        path = self.path(layer, name)
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {layer}.{name} USING parquet LOCATION '{self.path(layer, name)}'")
-        self.spark.sql(f"REFRESH TABLE {layer}.{name}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {layer}.{name} USING parquet LOCATION '{path}'")

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.plans.silver import parse_customers
-from starforge.session import materialize
+from starforge.session import materialize, path_exists
 from starforge.streaming.sources import read_extract_stream
 
 CUSTOMER_COLUMNS = [
@@ -53,12 +52,10 @@ def upsert_by_key(batch: DataFrame, target_path: str, key: str, buckets: int) ->
     touched = [r[BUCKET] for r in keyed.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    try:
+    merged = keyed
+    if path_exists(spark, target_path):
         current = spark.read.parquet(target_path).where(F.col(BUCKET).isin(touched))
-        kept = current.join(keyed.select(key), key, "left_anti")
-        merged = kept.unionByName(keyed)
-    except AnalysisException:
-        merged = keyed
+        merged = current.join(keyed.select(key), key, "left_anti").unionByName(keyed, allowMissingColumns=True)
     merged = materialize(merged, "customer-upsert")
     (
         merged.write.mode("overwrite")

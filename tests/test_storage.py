@@ -12,6 +12,7 @@ from starforge.plans.context import RunContext
 from starforge.schemas import RAW_TABLES, raw_schema
 from starforge.sources.csv_extracts import read_csv_extract, write_csv_extract
 from starforge.sources.warehouse import Warehouse
+from starforge.streaming.customers import upsert_by_key
 from tests.helpers import AS_OF, LOADED_AT
 
 
@@ -196,3 +197,25 @@ def test_csv_refresh_accepts_single_files(spark, work):
     assert counts[("raw", "crm_sales_details")] == 1
     assert counts[("gold", "fact_sales")] == 1
     assert counts[("gold", "dim_customers")] == 1
+
+
+def test_held_results_and_last_good_versions_survive(spark, work):
+    wh = Warehouse(spark, os.path.join(work, "versions"))
+    held = wh.write("silver", "t", spark.range(5))
+    wh.write("silver", "t", spark.range(9))
+    assert (held.count(), wh.read("silver", "t").count(), spark.table("silver.t").count()) == (5, 9, 9)
+    with pytest.raises(Exception):
+        wh.write("silver", "t", spark.range(3).selectExpr("raise_error('made up') AS id"))
+    assert wh.read("silver", "t").count() == 9
+    other = Warehouse(spark, os.path.join(work, "others"))
+    other.write("gold", "published", spark.range(2))
+    wh.write("gold", "published", spark.range(4))
+    other.publish("published")
+    assert spark.newSession().table("published").count() == 2
+
+
+def test_upsert_keeps_customers_when_a_column_is_new(spark, work):
+    path = os.path.join(work, "upsert")
+    upsert_by_key(spark.range(50).selectExpr("id AS k", "1 AS a"), path, "k", 4)
+    upsert_by_key(spark.range(45, 60).selectExpr("id AS k", "2 AS a", "'x' AS b"), path, "k", 4)
+    assert spark.read.option("mergeSchema", "true").parquet(path).groupBy("a").count().orderBy("a").collect() == [(1, 45), (2, 15)]

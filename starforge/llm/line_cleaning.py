@@ -102,4 +102,6 @@ def assess_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = rows.withColumn("n_repeat_words", F.aggregate(reach, F.lit(0).cast("bigint"), lambda total, n: total + n))
     rows = rows.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     rows = rows.withColumn("lost", F.coalesce(1 - F.char_length("clean_text") / F.nullif("size", F.lit(0)), F.lit(0.0)))
-    return rows.withColumn("kept", ~F.col("base_failed") & (F.col("lost") <= MAX_LOST)).drop("again", "size")
+    rows = rows.withColumn("kept", ~F.col("base_failed") & (F.col("lost") <= MAX_LOST)).drop("again", "size")
+    # One row from one row: the planner doesn't push a caller's filter below this, where it would repeat all the work above.
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))

@@ -5,7 +5,8 @@
 
 or the same arguments after ``spark-submit starforge/__main__.py``. JOB is a
 name from ``starforge.jobs`` or ``starforge.streaming.jobs``; its result is
-written as Parquet to ``--output`` or printed.
+written as Parquet to ``--output`` or printed. The exit status is 1 when
+``retype_birthdate`` refuses because of the rows it returns.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from starforge.plans.context import AS_OF_CONF, LOADED_AT_CONF, WAREHOUSE_CONF
 from starforge.session import build_session
 from starforge.streaming import jobs as stream_jobs
 
+# Jobs that did nothing if they return rows: those that stood in the way.
+REFUSING_JOBS = {"retype_birthdate"}
+
 
 def available_jobs() -> dict:
     found = {}
@@ -51,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
-    return 0
+    return int(args.job in REFUSING_JOBS and not result.isEmpty())
 
 
 if __name__ == "__main__":

@@ -9,6 +9,8 @@ never multiply customer rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,25 +44,33 @@ def one_location_per_customer(locations: DataFrame) -> DataFrame:
     return latest_per_key(slim, ["cid"], [F.col("cntry").asc_nulls_last()])
 
 
-def integrate_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Cleansed customers with ERP birthdate, gender and country, matched on ``cst_key = cid``."""
+def integrate_customers(
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Cleansed customers with ERP birthdate, gender and country, matched on ``cst_key = cid``.
+
+    With ``columns``, only these are returned and only the sources they need are joined.
+    """
     demo = one_demographic_per_customer(demographics).withColumnRenamed("cid", "__demo_cid")
     loc = one_location_per_customer(locations).withColumnRenamed("cid", "__loc_cid")
-    return (
-        customers.join(demo, customers["cst_key"] == demo["__demo_cid"], "left")
-        .join(loc, customers["cst_key"] == loc["__loc_cid"], "left")
-        .select(
-            F.col("cst_id").alias("customer_id"),
-            F.col("cst_key").alias("customer_number"),
-            F.col("cst_firstname").alias("first_name"),
-            F.col("cst_lastname").alias("last_name"),
-            F.col("cntry").alias("country"),
-            F.col("cst_marital_status").alias("marital_status"),
-            F.col("cst_create_date").alias("create_date"),
-            F.col("bdate").alias("birthdate"),
-            resolve_by_precedence(F.col("cst_gndr"), F.col("gen")).alias("gender"),
-        )
-    )
+    attributes = {
+        "customer_id": F.col("cst_id"),
+        "customer_number": F.col("cst_key"),
+        "first_name": F.col("cst_firstname"),
+        "last_name": F.col("cst_lastname"),
+        "country": F.col("cntry"),
+        "marital_status": F.col("cst_marital_status"),
+        "create_date": F.col("cst_create_date"),
+        "birthdate": F.col("bdate"),
+        "gender": resolve_by_precedence(F.col("cst_gndr"), F.col("gen")),
+    }
+    wanted = list(attributes if columns is None else columns)
+    joined = customers
+    if {"birthdate", "gender"} & set(wanted):
+        joined = joined.join(demo, customers["cst_key"] == demo["__demo_cid"], "left")
+    if "country" in wanted:
+        joined = joined.join(loc, customers["cst_key"] == loc["__loc_cid"], "left")
+    return joined.select(*[attributes[name].alias(name) for name in wanted])
 
 
 def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:

@@ -574,8 +574,8 @@ def _fact_with_customers(run: RunContext, *cols: str) -> DataFrame:
 
     lines = _fact_lines(run)
     customers = integrate_customers(
-        run.silver("crm_cust_info"), run.silver("erp_cust_az12"), run.silver("erp_loc_a101")
-    ).select(F.col("customer_id").alias("customer_key"), *cols)
+        run.silver("crm_cust_info"), run.silver("erp_cust_az12"), run.silver("erp_loc_a101"), ["customer_id", *cols]
+    ).withColumnRenamed("customer_id", "customer_key")
     return lines.join(customers, lines["sls_cust_id"] == customers["customer_key"], "left")
 
 

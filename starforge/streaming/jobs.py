@@ -9,15 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from starforge.plans import refresh
 from starforge.plans.context import RunContext
-from starforge.schemas import SILVER_SCHEMAS
-from starforge.streaming.customers import CUSTOMER_COLUMNS, latest_customers_stream
-from starforge.streaming.sales import land_sales_stream, monthly_sales_stream, orphan_sales_stream
+from starforge.streaming.customers import CUSTOMER_COLUMNS, ensure_customer_table, latest_customers_stream
+from starforge.streaming.sales import BATCH, land_sales_stream, monthly_sales_stream, orphan_sales_stream
 
 
 def _paths(run: RunContext, name: str) -> tuple[str, str]:
@@ -45,19 +42,16 @@ def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     run = RunContext.from_session(spark, source_dir)
-    customers = refresh.clean_customers(run)
+    refresh.clean_customers(run)
+    customers = lambda: run.warehouse.read("silver", "crm_cust_info", ["cst_id"])
     target, ckpt = _paths(run, "orphan_sales")
     orphan_sales_stream(spark, _source(source_dir, "crm_sales_details"), customers, target, ckpt).awaitTermination()
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).drop(BATCH)
 
 
 def stream_latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     run = RunContext.from_session(spark, source_dir)
-    target, ckpt = _paths(run, "latest_customers")
-    latest_customers_stream(spark, _source(source_dir, "crm_cust_info"), target, ckpt).awaitTermination()
-    try:
-        return spark.read.parquet(target).select(*CUSTOMER_COLUMNS)
-    except AnalysisException:
-        # No customer row has arrived yet, so no upsert has created the table.
-        schema = StructType([f for f in SILVER_SCHEMAS["crm_cust_info"].fields if f.name in CUSTOMER_COLUMNS])
-        return spark.createDataFrame([], schema)
+    _, ckpt = _paths(run, "latest_customers")
+    ensure_customer_table(run.warehouse)
+    latest_customers_stream(spark, _source(source_dir, "crm_cust_info"), run.warehouse, ckpt, run.loaded_at).awaitTermination()
+    return run.warehouse.read("silver", "crm_cust_info", CUSTOMER_COLUMNS)

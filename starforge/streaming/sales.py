@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,9 @@ from starforge.operators.orphans import find_orphans
 from starforge.plans.silver import clean_sales
 from starforge.streaming.sources import read_extract_stream
 
+# Names the folder of each micro-batch of flagged rows.
+BATCH = "batch"
+
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -78,24 +83,23 @@ def monthly_sales_stream(
 def orphan_sales_stream(
     spark: SparkSession,
     source_path: str,
-    customers: DataFrame,
+    customers: Callable[[], DataFrame],
     target_path: str,
     checkpoint_path: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append arriving raw sales rows whose readable customer id is no cleansed customer.
+    """Keep arriving raw sales rows whose readable customer id is no cleansed customer.
 
-    ``customers`` is a batch DataFrame (the silver customer table); it is read
-    again for every micro-batch, so each row is checked against the table as
-    it stands.
+    ``customers`` reads the silver customer table. It is called for every
+    micro-batch, so each row is checked against the table as it stands. A batch
+    has a folder of its own under ``target_path``, so one that is run again
+    after a stop replaces its rows instead of adding them twice.
     """
     raw = read_extract_stream(spark, source_path, "crm_sales_details", max_files_per_trigger)
-    orphans = find_orphans(raw, parse_unsigned_id(F.col("sls_cust_id")), customers, F.col("cst_id"))
-    writer = (
-        orphans.writeStream.format("parquet")
-        .option("path", target_path)
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
-    )
-    return _start(writer, trigger)
+
+    def write_orphans(batch: DataFrame, batch_id: int) -> None:
+        orphans = find_orphans(batch, parse_unsigned_id(F.col("sls_cust_id")), customers(), F.col("cst_id"))
+        orphans.write.mode("overwrite").parquet(f"{target_path}/{BATCH}={batch_id}")
+
+    return _start(raw.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write_orphans), trigger)

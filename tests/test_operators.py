@@ -4,6 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starforge.operators.neighbors import shift_within_keys
+from starforge.operators.positions import position_rows
 from starforge.operators.running import running_sum
 from starforge.operators.surrogate import assign_surrogate_key
 
@@ -27,8 +28,6 @@ def test_shift_matches_lead_and_lag(spark):
 
 
 def test_hot_key_spans_partitions(spark):
-    from starforge.operators.positions import position_rows
-
     # Adaptive execution would merge these few rows into one partition; keep the 8 range partitions.
     key = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(key, "false")
@@ -46,6 +45,23 @@ def test_hot_key_spans_partitions(spark):
     assert got == want
 
 
+def test_copies_of_one_row_span_partitions(spark):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        # Half of all rows are one row.
+        df = spark.range(8000).select(F.when(F.col("id") < 4000, 7).otherwise(F.col("id")).alias("k"), F.lit(1).alias("start"))
+        positioned = position_rows(df, [F.col("k"), F.col("start")], "test")
+        sizes = [r["count"] for r in positioned.where("k = 7").groupBy("__part").count().collect()]
+        numbers = [tuple(r) for r in assign_surrogate_key(df, [F.col("k")], "n").orderBy("n").select("n", "k").collect()]
+        following = shift_within_keys(df, ["k"], [F.col("start")], "start", "next").where("next IS NOT NULL").count()
+    finally:
+        spark.conf.set(key, "true")
+    assert len(sizes) > 1 and max(sizes) < 3000
+    assert numbers == [(i + 1, 7 if i < 4000 else i) for i in range(8000)]
+    assert following == 3999
+
+
 def test_surrogate_keys_and_running_sum_match_windows(spark):
     df = _hot_rows(spark)
     order = [F.col("k").asc_nulls_first(), F.col("start").asc_nulls_first(), F.col("id").asc()]

@@ -12,7 +12,6 @@ from starforge.plans.context import RunContext
 from starforge.schemas import RAW_TABLES, raw_schema
 from starforge.sources.csv_extracts import read_csv_extract, write_csv_extract
 from starforge.sources.warehouse import Warehouse
-from starforge.streaming.customers import upsert_by_key
 from tests.helpers import AS_OF, LOADED_AT
 
 
@@ -212,10 +211,3 @@ def test_held_results_and_last_good_versions_survive(spark, work):
     wh.write("gold", "published", spark.range(4))
     other.publish("published")
     assert spark.newSession().table("published").count() == 2
-
-
-def test_upsert_keeps_customers_when_a_column_is_new(spark, work):
-    path = os.path.join(work, "upsert")
-    upsert_by_key(spark.range(50).selectExpr("id AS k", "1 AS a"), path, "k", 4)
-    upsert_by_key(spark.range(45, 60).selectExpr("id AS k", "2 AS a", "'x' AS b"), path, "k", 4)
-    assert spark.read.option("mergeSchema", "true").parquet(path).groupBy("a").count().orderBy("a").collect() == [(1, 45), (2, 15)]

@@ -51,7 +51,7 @@ class QualityModel:
     weights: np.ndarray
 
     def score(self, features: np.ndarray) -> np.ndarray:
-        """Estimated chance that each text is good."""
+        """From 0 for bad texts to 1 for good ones."""
         return 1 / (1 + np.exp(-_with_bias(features, self.mean, self.scale) @ self.weights))
 
 
@@ -60,17 +60,21 @@ def _with_bias(features: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.
 
 
 def fit_positive_unlabelled(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, rate: float = 0.02, shrink: float = 1e-4
+    positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500, rate: float = 0.02, shrink: float = 1e-3
 ) -> QualityModel:
-    """Minimise the non-negative unbiased risk with logistic loss; ``prior`` is the share of positives in unlabelled text."""
+    """Minimise the non-negative unbiased risk; ``prior`` is the share of positives in unlabelled text.
+
+    The loss is the score given to the wrong class. As it is bounded, a few texts
+    far from the boundary don't hide the small risk that the bad ones make up.
+    """
     mean, scale = unlabelled.mean(0), unlabelled.std(0) + 1e-3
     p, u = _with_bias(positive, mean, scale), _with_bias(unlabelled, mean, scale)
     weights, momentum, spread = np.zeros(p.shape[1]), 0.0, 0.0
     for step in range(1, steps + 1):
         on_p, on_u = 1 / (1 + np.exp(-p @ weights)), 1 / (1 + np.exp(-u @ weights))
-        as_good = prior * (p.T @ (on_p - 1)) / len(p)
-        as_bad = u.T @ on_u / len(u) - prior * (p.T @ on_p) / len(p)
-        bad_risk = -np.log1p(-np.minimum(on_u, 1 - 1e-12)).mean() + prior * np.log1p(-np.minimum(on_p, 1 - 1e-12)).mean()
+        slope_p = prior * (p.T @ (on_p * (1 - on_p))) / len(p)
+        as_good, as_bad = -slope_p, u.T @ (on_u * (1 - on_u)) / len(u) - slope_p
+        bad_risk = on_u.mean() - prior * on_p.mean()
         # Below zero the negative part has been overfitted: step back from it alone.
         gradient = (as_good + as_bad if bad_risk >= 0 else -as_bad) + shrink * weights
         momentum, spread = 0.9 * momentum + 0.1 * gradient, 0.999 * spread + 0.001 * gradient**2

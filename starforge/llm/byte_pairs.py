@@ -72,13 +72,17 @@ class Vocabulary:
         could have merged before the merge just undone, they would have.
         """
         if self._asked == 4 * _CACHED:
-            self._asked = 0
-            for answers in self._after:
-                answers.clear()
+            self.forget()
         self._asked += 1
         known = self._after[a][b] = (a, b) not in self.merged and self._border_holds(a, b)
         return known
 
+    def forget(self) -> None:
+        """Drop the answers about neighbouring tokens; they are worked out anew when asked for."""
+        self._asked = 0
+        for answers in self._after:
+            answers.clear()
+
     def last_tokens(self, data: bytes, last: list[int], stop: Callable[[int], bool] | None = None) -> None:
         """Add the last token of each prefix of ``data`` that is longer than ``last``, until ``stop`` says so."""
         after, found = self._after, len(last)
@@ -192,6 +196,13 @@ class Splitter(dict):
             self[stretch] = ids
         return ids
 
+    def forget(self) -> None:
+        """Drop all tables but the vocabulary."""
+        self.clear()
+        self.earlier = {}
+        self.encode_piece.cache_clear()
+        self.vocabulary.forget()
+
     def encode_pieces(self, text: str) -> bytes:
         return b"".join(map(self.encode_piece, self.pieces(text)))
 
@@ -232,12 +243,14 @@ def encode_texts(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _splitter(rank_file, pattern).encode
+        splitter = _splitter(rank_file, pattern)
         for batch in batches:
-            rows = [encode(text.as_py() or "") for text in batch.column(1)]
+            rows = [splitter.encode(text.as_py() or "") for text in batch.column(1)]
             offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["id", "ids"])
+        # The process goes on to other tasks, which need the memory.
+        splitter.forget()
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return source.mapInArrow(encoded, f"id {source.schema['id'].dataType.simpleString()}, ids array<int>")

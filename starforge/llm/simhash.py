@@ -23,7 +23,7 @@ from starforge.session import materialize
 # Most fingerprints of a tile; larger sets of equal block and population count are cut up.
 TILE_ROWS = 1024
 # Fingerprint pairs compared at once in a task.
-_PAIRS_AT_ONCE = 1 << 21
+_PAIRS_AT_ONCE = 1 << 19
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:

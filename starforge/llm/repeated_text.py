@@ -9,7 +9,8 @@ by all the text that windows around them can touch. Where that text is equal,
 all later occurrences are repeats. Only the first occurrence of each different
 text in a shared bucket is looked at in full: there the buckets of short
 strings are refined by the buckets at later offsets until they tell apart
-whole windows.
+whole windows. Buckets too large for one task are not gathered: their windows
+are hashed, and each hash's earliest place is an aggregate.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ GRAM = 24
 _REACH = WINDOW - GRAM
 # Bytes of text hashed at once.
 _CHUNK = 1 << 19
-# Surroundings compared in one group; buckets with more are split by the windows' contents.
+# Surroundings compared in one group; the windows of buckets with more are hashed instead.
 GROUP_ROWS = 8192
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -128,33 +129,51 @@ def _sorted_into_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text around each listed suffix, once for each part of its bucket that its windows fall in."""
+    """The text around each listed suffix."""
     for batch in batches:
-        rows, ats, grams, parts, texts = [], [], [], [], []
+        rows, ats, grams, texts = [], [], [], []
         for row, (text, found) in enumerate(zip(batch.column(1), batch.column(2))):
             data = text.as_py().encode()
             for x in found.as_py():
-                around = data[max(0, x["at"] - _REACH) : x["at"] + WINDOW]
-                mine = {0} if x["parts"] == 1 else set(_window_parts(around, x["parts"]))
-                for part in mine:
-                    rows.append(row)
-                    ats.append(x["at"])
-                    grams.append(x["gram"])
-                    parts.append((part, x["parts"]))
-                    texts.append(around)
+                rows.append(row)
+                ats.append(x["at"])
+                grams.append(x["gram"])
+                texts.append(data[max(0, x["at"] - _REACH) : x["at"] + WINDOW])
             if row == batch.num_rows - 1 or len(rows) >= 1 << 14:
-                part, of = zip(*parts) if parts else ((), ())
-                columns = [pa.array(ats, pa.int32()), pa.array(grams, pa.int64()), pa.array(part, pa.int32()), pa.array(of, pa.int32()), pa.array(texts, pa.binary())]
                 taken = pa.array(rows, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(taken), batch.column(3).take(taken), *columns],
-                    ["id", "size", "at", "gram", "part", "parts", "around"],
+                    [batch.column(0).take(taken), batch.column(3).take(taken), pa.array(ats, pa.int32()), pa.array(grams, pa.int64()), pa.array(texts, pa.binary())],
+                    ["id", "size", "at", "gram", "around"],
                 )
-                rows, ats, grams, parts, texts = [], [], [], [], []
-
-
-def _window_parts(around: bytes, parts: int) -> list[int]:
-    return [xxhash.xxh3_64_intdigest(around[i : i + WINDOW]) % parts for i in range(len(around) - WINDOW + 1)]
+                rows, ats, grams, texts = [], [], [], []
+
+
+def _choosing_windows(around: bytes, left: int) -> range:
+    """Starts of the windows in ``around`` that choose the suffix at ``left``; every window chooses one."""
+    ranks = _gram_hashes(np.frombuffer(around, np.uint8)) >> np.uint64(32)
+    before, after = np.flatnonzero(ranks[:left] <= ranks[left]), np.flatnonzero(ranks[left + 1 :] < ranks[left])
+    first = max(left - _REACH, int(before[-1]) + 1 if len(before) else 0)
+    last = min(left, len(around) - WINDOW, left + int(after[0]) - _REACH if len(after) else left)
+    return range(first, last + 1)
+
+
+def _hashed_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place and hash of each window that chose one of the listed suffixes."""
+    for batch in _surroundings(batches):
+        rows, starts, hashes = [], [], []
+        for row, (at, around) in enumerate(zip(batch.column(2).to_pylist(), batch.column(4).to_pylist())):
+            left = min(at, _REACH)
+            for i in _choosing_windows(around, left):
+                rows.append(row)
+                starts.append(at - left + i)
+                hashes.append(xxhash.xxh3_128_digest(around[i : i + WINDOW]))
+            if row == batch.num_rows - 1 or len(rows) >= 1 << 16:
+                taken = pa.array(rows, pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(taken), batch.column(1).take(taken), pa.array(starts, pa.int32()), pa.array(hashes, pa.binary())],
+                    ["id", "size", "start", "window"],
+                )
+                rows, starts, hashes = [], [], []
 
 
 def window_buckets(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,12 +204,8 @@ def _later_windows(group: pa.Table) -> pa.Table:
     counts = lengths - WINDOW + 1
     row = np.repeat(np.arange(len(around)), counts)
     offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    mine = np.ones(len(row), bool)
-    part, parts, first = group["part"].to_numpy(), group["parts"].to_numpy(), np.cumsum(counts) - counts
-    for i in np.flatnonzero(parts > 1):
-        mine[first[i] : first[i] + counts[i]] = np.array(_window_parts(around[i], int(parts[i]))) == part[i]
     places = begins[row] + offset
-    starts, bucket = window_buckets(np.frombuffer(b"".join(around), np.uint8), places[mine])
+    starts, bucket = window_buckets(np.frombuffer(b"".join(around), np.uint8), places)
     chosen = np.searchsorted(places, starts)
     row, offset = row[chosen], offset[chosen]
     document = np.cumsum(np.concatenate([[False], (ids[1:] != ids[:-1]) | (size[1:] != size[:-1])]))
@@ -215,6 +230,19 @@ def _later_windows(group: pa.Table) -> pa.Table:
     )
 
 
+def _later_crowded_windows(suffixes: DataFrame, id_type: str) -> DataFrame:
+    """Windows that chose one of the suffixes and also start earlier, found without gathering equal ones.
+
+    The minimum combines before its shuffle, and the join only streams past it,
+    so a window's occurrences can be spread over tasks.
+    """
+    windows = materialize(suffixes.mapInArrow(_hashed_windows, f"id {id_type}, size int, start int, window binary"), "crowded-windows")
+    place = F.struct("id", "size", "start")
+    earliest = windows.groupBy("window").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = windows.join(earliest.drop("n"), "window").where(place > F.col("earliest"))
+    return later.select("id", "size", "start", (F.col("start") + WINDOW).alias("stop"))
+
+
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_rows: int = GROUP_ROWS) -> DataFrame:
     """``(id, size, ranges)``: the byte ranges of each text covered by windows that also start earlier.
 
@@ -236,22 +264,26 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     compare = found.where(~F.col("repeated"))
     per_gram = compare.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    crowded = per_gram.where(F.col("n") > group_rows).select("gram", F.ceil(F.col("n") / group_rows).cast("int").alias("parts"))
-    wanted = (
-        compare.join(crowded, "gram", "left")
-        .groupBy("id", "size")
-        .agg(F.collect_list(F.struct("at", "gram", F.coalesce("parts", F.lit(1)).alias("parts"))).alias("found"))
-    )
-    around = (
-        texts.withColumn("size", F.octet_length("text"))
-        .join(wanted, ["id", "size"])
-        .select("id", "text", "found", "size")
-        .mapInArrow(_surroundings, f"id {id_type}, size int, at int, gram bigint, part int, parts int, around binary")
-    )
-    groups = compare.count() // group_rows + 1
-    later = around.groupBy(F.pmod(F.xxhash64("gram", "part"), F.lit(groups)).alias("group")).applyInArrow(
+    total, largest = per_gram.agg(F.sum("n"), F.max("n")).first()
+    sized = texts.withColumn("size", F.octet_length("text"))
+
+    def listed(suffixes: DataFrame) -> DataFrame:
+        wanted = suffixes.groupBy("id", "size").agg(F.collect_list(F.struct("at", "gram")).alias("found"))
+        return sized.join(wanted, ["id", "size"]).select("id", "text", "found", "size")
+
+    crowded = None
+    if (largest or 0) > group_rows:
+        # Written first, so the planner knows that it is small and leaves the suffixes where they are.
+        grams = materialize(per_gram.where(F.col("n") > group_rows).select("gram"), "crowded-buckets")
+        crowded = _later_crowded_windows(listed(compare.join(grams, "gram", "left_semi")), id_type)
+        compare = compare.join(grams, "gram", "left_anti")
+    around = listed(compare).mapInArrow(_surroundings, f"id {id_type}, size int, at int, gram bigint, around binary")
+    groups = (total or 0) // group_rows + 1
+    later = around.groupBy(F.pmod(F.xxhash64("gram"), F.lit(groups)).alias("group")).applyInArrow(
         _later_windows, f"id {id_type}, size int, start int, stop int"
     )
+    if crowded is not None:
+        later = later.unionByName(crowded)
     whole = found.where("repeated").select(
         "id",
         "size",

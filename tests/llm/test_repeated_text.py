@@ -50,6 +50,22 @@ def test_crowded_buckets_are_split_without_loss(spark, monkeypatch):
     check(repeated_text.remove_repeats(docs).collect(), texts)
 
 
+def test_no_task_gathers_a_passage_that_many_texts_share(spark, monkeypatch):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefgh", k=8))
+    passage = " ".join(word() for _ in range(40))
+    texts = [f"{' '.join(word() for _ in range(20))} {passage} {' '.join(word() for _ in range(20))}" for _ in range(200)]
+    ranges, compare = repeated_text.repeated_ranges, repeated_text._later_windows
+
+    def small_groups_only(group):
+        assert group.num_rows < 100
+        return compare(group)
+
+    monkeypatch.setattr(repeated_text, "_later_windows", small_groups_only)
+    monkeypatch.setattr(repeated_text, "repeated_ranges", lambda *a: ranges(*a, group_rows=20))
+    check(repeated_text.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect(), texts)
+
+
 def test_odd_rows(spark):
     # Made-up rows without an id, with a repeated id, and text cut inside a character.
     text = "é" * 30 + "".join(map(chr, range(200, 300)))

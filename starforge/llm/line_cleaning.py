@@ -14,6 +14,12 @@ _SPACES = r"[\x20\x09-\x0D]+"
 _SYMBOLS = "#*$%&|<>"
 # A line fails if more than this share of its characters is punctuation or symbols.
 MAX_PUNCTUATION = 0.15
+# Lines with fewer such marks are never mostly punctuation.
+MIN_MARKS = 3
+# Marks that end sentences and quotes belong to text; they count only where three more follow.
+_TEXT_MARKS = "[.!?…。！？\"'“”„‘’‚«»‹›「」『』]"
+_MARK = rf"[^\p{{L}}\p{{M}}\p{{N}}\s{_TEXT_MARKS[1:]}|{_TEXT_MARKS}(?=(?:\s*{_TEXT_MARKS}){{3}})"
+_NO_WORDS = r"^\s*+[^\p{L}\p{N}\s][^\p{L}\p{N}]*+$"
 # A line is navigation if it holds at least three separators and one for every so many words.
 WORDS_PER_SEPARATOR = 5
 _SEPARATOR = r"[|»›·•]"
@@ -22,6 +28,8 @@ BOILERPLATE = (
     "accept cookies", "accept all cookies", "uses cookies", "use cookies", "cookie policy", "privacy policy", "terms of service",
     "terms of use", "all rights reserved", "enable javascript", "lorem ipsum", "click here", "subscribe to our", "skip to content",
 )
+# A line fails for its phrases if they make up this share of its characters.
+MIN_PHRASES = 0.3
 # A document is rejected if lines with more than this share of its characters fail.
 MAX_LOST = 0.3
 
@@ -32,13 +40,16 @@ def split_words(text: Column) -> Column:
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line holds text: not mostly punctuation, no row of links, no phrase of a page's frame."""
-    marks = F.regexp_count(line, F.lit(r"[^\p{L}\p{M}\p{N}\s]"))
+    """Whether a line holds text: not mostly punctuation, no row of links, not much of it phrases of a page's frame."""
+    marks = F.regexp_count(line, F.lit(_MARK))
     separators = F.regexp_count(line, F.lit(_SEPARATOR))
     words = F.regexp_count(line, F.lit(r"\S+"))
     navigation = (separators >= 3) & (separators * WORDS_PER_SEPARATOR >= words - separators)
-    framed = F.lower(line).rlike("|".join(BOILERPLATE))
-    return ~((marks > MAX_PUNCTUATION * F.char_length(line)) | navigation | framed)
+    lower, phrases = F.lower(line), "|".join(BOILERPLATE)
+    others = F.char_length(F.regexp_replace(lower, phrases, ""))
+    framed = F.when(lower.rlike(phrases), others <= (1 - MIN_PHRASES) * F.char_length(lower)).otherwise(False)
+    punctuation = ((marks >= MIN_MARKS) & (marks > MAX_PUNCTUATION * F.char_length(line))) | line.rlike(_NO_WORDS)
+    return ~(punctuation | navigation | framed)
 
 
 # Bits that hold a window's place when windows are sorted by hash and place in one number.

@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from starforge.llm import line_cleaning
 
 
@@ -37,3 +39,16 @@ def test_lines_fail_by_rule_and_documents_by_loss(spark):
     assert got[1].kept and got[1].clean_text == prose
     assert not got[2].kept and got[None].kept and got[None].lost == 0
     assert line_cleaning.assess_documents(docs.limit(0)).count() == 0
+
+
+def passing(spark, lines):
+    table = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    return [lines[r.i] for r in table.where(line_cleaning.line_passes(F.col("line"))).orderBy("i").collect()]
+
+
+def test_sentences_pass_whatever_their_length_and_topic(spark):
+    # Made-up lines.
+    article = "The company changed its privacy policy after readers complained that they had to click here and there to find the terms of use. " + "More text follows. " * 9
+    text = ["It.", "And.", "Les.", "Be. To.", '"No."', '"Why?" "Go!"', "Wait...", "Oh, no, no.", article, ""]
+    frame = ["Read our privacy policy", "Click here to read more", "We use cookies. Accept all cookies?", "...", ". . . . .", "* * *", "Chapter 1 .......... 12", "{}[]();x=1;"]
+    assert passing(spark, text + frame) == text

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 _SPACES = r"[\x20\x09-\x0D]+"
 # Marks counted as symbols of a text.
 _SYMBOLS = "#*$%&|<>"
-# A line fails if more than this share of its characters is punctuation or symbols.
-MAX_PUNCTUATION = 0.15
+# A line fails if more than this share of its visible characters is punctuation or symbols.
+MAX_PUNCTUATION = 0.2
 # Lines with fewer such marks are never mostly punctuation.
 MIN_MARKS = 3
 # Marks that end sentences and quotes belong to text; they count only where three more follow.
@@ -22,15 +22,15 @@ _MARK = rf"[^\p{{L}}\p{{M}}\p{{N}}\s{_TEXT_MARKS[1:]}|{_TEXT_MARKS}(?=(?:\s*{_TE
 _NO_WORDS = r"^\s*+[^\p{L}\p{N}\s][^\p{L}\p{N}]*+$"
 # A line is navigation if it holds at least three separators and one for every so many words.
 WORDS_PER_SEPARATOR = 5
-_SEPARATOR = r"[|»›·•]"
+_SEPARATOR = r"[|•]|(?<=[\p{L}\p{N}])[»›](?=[\p{L}\p{N}])|(?<!\S)(?:[»›>·/]|::)(?!\S)"
 # Phrases of pages around a text rather than of the text.
 BOILERPLATE = (
-    "accept cookies", "accept all cookies", "uses cookies", "use cookies", "cookie policy", "privacy policy", "terms of service",
-    "terms of use", "all rights reserved", "enable javascript", "lorem ipsum", "click here", "subscribe to our", "skip to content",
+    "accept (?:all )?cookies", "uses? cookies", "cookie policy", "privacy policy", "terms of (?:use|service)", "all rights reserved",
+    "enable javascript", "lorem ipsum", "click here", "skip to (?:main )?content", "subscribe to our", "sign up for our",
 )
 # A line fails for its phrases if they make up this share of its characters.
 MIN_PHRASES = 0.3
-# A document is rejected if lines with more than this share of its characters fail.
+# A document is rejected if lines with more than this share of its visible characters fail.
 MAX_LOST = 0.3
 
 
@@ -39,6 +39,10 @@ def split_words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), _SPACES), lambda word: word != "")
 
 
+def _visible(text: Column) -> Column:
+    return F.char_length(F.translate(text, " \t\n\x0b\f\r", ""))
+
+
 def line_passes(line: Column) -> Column:
     """Whether a line holds text: not mostly punctuation, no row of links, not much of it phrases of a page's frame."""
     marks = F.regexp_count(line, F.lit(_MARK))
@@ -48,7 +52,7 @@ def line_passes(line: Column) -> Column:
     lower, phrases = F.lower(line), "|".join(BOILERPLATE)
     others = F.char_length(F.regexp_replace(lower, phrases, ""))
     framed = F.when(lower.rlike(phrases), others <= (1 - MIN_PHRASES) * F.char_length(lower)).otherwise(False)
-    punctuation = ((marks >= MIN_MARKS) & (marks > MAX_PUNCTUATION * F.char_length(line))) | line.rlike(_NO_WORDS)
+    punctuation = ((marks >= MIN_MARKS) & (marks > MAX_PUNCTUATION * _visible(line))) | line.rlike(_NO_WORDS)
     return ~(punctuation | navigation | framed)
 
 
@@ -75,7 +79,7 @@ def assess_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ``n_repeat_words`` describe the whole text. ``base_failed`` marks texts
     under 50 words and those with over half of their words in repeated windows
     of three words. ``clean_text`` holds the lines that pass
-    :func:`line_passes`, blank ones included; ``lost`` is the share of
+    :func:`line_passes`, blank ones included; ``lost`` is the share of visible
     characters in the others. ``kept`` is true for texts that pass the base
     rules and lose at most :data:`MAX_LOST`.
 
@@ -106,13 +110,12 @@ def assess_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "hashes",
         F.sort_array(F.transform("hashes", lambda h, i: F.shiftleft(h, _PLACE_BITS).bitwiseOR(i.cast("bigint")))).alias("packed"),
         F.array_join("passed", "\n").alias("clean_text"),
-        F.char_length("text").alias("size"),
     )
     rows = rows.withColumn("again", _repeated_windows(F.col("hashes"), F.col("packed"))).drop("hashes", "packed")
     reach = F.transform("again", lambda at, i: F.least(F.lit(3), F.coalesce(F.get("again", i + 1) - at, F.lit(3))).cast("bigint"))
     rows = rows.withColumn("n_repeat_words", F.aggregate(reach, F.lit(0).cast("bigint"), lambda total, n: total + n))
     rows = rows.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-    rows = rows.withColumn("lost", F.coalesce(1 - F.char_length("clean_text") / F.nullif("size", F.lit(0)), F.lit(0.0)))
-    rows = rows.withColumn("kept", ~F.col("base_failed") & (F.col("lost") <= MAX_LOST)).drop("again", "size")
+    rows = rows.withColumn("lost", F.coalesce(1 - _visible(F.col("clean_text")) / F.nullif("word_chars", F.lit(0)), F.lit(0.0)))
+    rows = rows.withColumn("kept", ~F.col("base_failed") & (F.col("lost") <= MAX_LOST)).drop("again")
     # One row from one row: the planner doesn't push a caller's filter below this, where it would repeat all the work above.
     return rows.select(F.inline(F.array(F.struct(*rows.columns))))

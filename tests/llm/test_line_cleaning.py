@@ -52,3 +52,11 @@ def test_sentences_pass_whatever_their_length_and_topic(spark):
     text = ["It.", "And.", "Les.", "Be. To.", '"No."', '"Why?" "Go!"', "Wait...", "Oh, no, no.", article, ""]
     frame = ["Read our privacy policy", "Click here to read more", "We use cookies. Accept all cookies?", "...", ". . . . .", "* * *", "Chapter 1 .......... 12", "{}[]();x=1;"]
     assert passing(spark, text + frame) == text
+
+
+def test_rows_of_links_fail_by_any_separator(spark):
+    # Made-up lines.
+    links = [f" {mark} ".join(["Home", "News", "Sport", "Weather"]) for mark in ("|", "»", "›", ">", "·", "•", "/", "::")]
+    links += ["Home|News|Sport|Weather", "Home»News»Sport»Weather", "Sign up for our newsletter", "Skip to main content"]
+    text = ["«Oui», «Non», «Si».", "El col·legi, la pel·lícula i la col·lecció.", "The form says either/or, and/or and he/she in one line."]
+    assert passing(spark, links + text) == text

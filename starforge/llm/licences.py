@@ -7,12 +7,12 @@ others between them. All of it is built-in expressions over one row.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Known sentences: lower case, everything but letters and digits turned into single spaces.
+# Known sentences, as sentences_of() gives them (a colon or semicolon ends one, too): lower case, everything but letters and digits turned into single spaces.
 SENTENCES = {
     "mit-notice": "released under the mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
@@ -21,8 +21,10 @@ SENTENCES = {
     "apache-header": "licensed under the apache license version 2 0 the license",
     "apache-comply": "you may not use this file except in compliance with the license",
     "gpl3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "gpl-free": "this program is free software",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty",
+    "gpl-implied": "without even the implied warranty of merchantability or fitness for a particular purpose",
     "cc-by-nc-notice": "licensed under cc by nc 4 0",
     "cc-by-nc-long": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
@@ -33,15 +35,23 @@ SENTENCES = {
 RULES = {
     "MIT": [["mit-notice"], ["mit-grant", "mit-condition"]],
     "Apache-2.0": [["apache-notice"], ["apache-header", "apache-comply"]],
-    "GPL-3.0": [["gpl3-notice"], ["gpl-free", "gpl-warranty"]],
+    "GPL-3.0": [["gpl3-notice"], ["gpl-free", "gpl-terms", "gpl-warranty", "gpl-implied"]],
     "CC-BY-NC-4.0": [["cc-by-nc-notice"], ["cc-by-nc-long"]],
     "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
 }
 
 
-def sentences_of(text: Column) -> Column:
-    """A text's sentences in their normal form; they end with a line that is blank or full, or a mark before a space."""
-    joined = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[.!?:;](?=\s|$)", "\u0001")
+def sentences_of(text: Column, known: Iterable[str] = SENTENCES.values()) -> Column:
+    """A text's sentences in their normal form.
+
+    They end with a mark before a space, with a line without letters or digits,
+    and around a line that is one of the ``known`` sentences itself.
+    """
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    lines = "|".join(r"[^\p{L}\p{N}\n]+".join(sentence.split()) for sentence in known)
+    if lines:
+        lower = F.regexp_replace(lower, rf"(?m)^[^\p{{L}}\p{{N}}\n]*+(?:{lines})[^\p{{L}}\p{{N}}\n]*$", "\u0001$0\u0001")
+    joined = F.regexp_replace(lower, r"[.!?:;](?=\s|$)|\n[^\p{L}\p{N}\n]*+(?=\n)", "\u0001")
     return F.transform(F.split(joined, "\u0001"), lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")))
 
 
@@ -62,7 +72,7 @@ def find_licences(
         ordered = sorted(sentences.items(), key=lambda item: -len(item[1]))
         return F.coalesce(*(F.when(F.concat(F.lit(" "), sentence).endswith(f" {text}"), F.lit(name)) for name, text in ordered))
 
-    found = F.filter(F.transform(sentences_of(F.col("text")), known), lambda name: name.isNotNull())
+    found = F.filter(F.transform(sentences_of(F.col("text"), sentences.values()), known), lambda name: name.isNotNull())
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).select("id", found.alias("sentences"))
     line = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
     stated = [

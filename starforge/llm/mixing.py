@@ -17,8 +17,8 @@ from starforge.session import discard, materialize
 
 # Broad topics by what their texts mention; the first that matches counts.
 TOPICS = {
-    "software": r"[Ll]icen[sc]ed under|[Rr]eleased under|[Ss]ource code",
-    "contacts": r"\w@[\w-]+\.\w|\+\d[\d ()-]{7}",
+    "software": r"(?i)\b(?:licen[sc]ed? under|released under|software|source code)\b",
+    "contacts": r"[\w.+-]@[\w-]+\.\w|\+\d[\d ()-]{7}",
     "tables": r"(?m)^(?:[^|\n]*\|){3}",
 }
 

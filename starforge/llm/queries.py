@@ -70,8 +70,8 @@ def balanced_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def balance(docs: DataFrame) -> DataFrame:
     properties = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic_of(F.col("text"))}
-    # A token stands for about four bytes of text.
-    return mixing.sample_to_targets(docs, properties, tokens=F.ceil(F.octet_length("text") / 4))
+    # A token stands for about four characters, whatever bytes their script takes.
+    return mixing.sample_to_targets(docs, properties, tokens=F.ceil(F.char_length("text") / 4))
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

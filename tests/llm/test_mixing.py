@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from starforge.llm import mixing
+from starforge.llm import mixing, queries
 
 
 def test_weights_equal_plain_fit(spark):
@@ -39,3 +39,11 @@ def test_odd_rows(spark):
     rows = mixing.sample_to_targets(docs, topic, F.regexp_count("text", F.lit(r"\S+")), keep=1.0).collect()
     assert sorted((r.row.doc_id or 0, r.tokens, r.sampled) for r in rows) == [(0, 0, False), (1, 0, False), (2, 2, True), (2, 2, True)]
     assert mixing.sample_to_targets(docs.limit(0), topic, F.lit(1)).count() == 0
+
+
+def test_topics_ignore_case_and_tokens_ignore_the_script(spark):
+    # Made-up texts of equal length.
+    texts = ["RELEASED UNDER a licence", "Some software for cooks.", "Тихий вечер у моря, дом."]
+    docs = spark.createDataFrame([(i, t, "web", "xx") for i, t in enumerate(texts)], "doc_id long, text string, source string, lang string")
+    got = {r.row.doc_id: (r.topic, r.tokens) for r in queries.balance(docs).collect()}
+    assert got == {0: ("software", 6), 1: ("software", 6), 2: ("general", 6)}

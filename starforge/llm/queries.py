@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import byte_pairs, licences, line_cleaning, mixing, page_text, quality_model, repeated_text, simhash, vector_groups, warc
+from starforge.llm import byte_pairs, licences, line_cleaning, manifest, mixing, page_text, quality_model, repeated_text, simhash, vector_groups, warc
 from starforge.session import new_folder
 
 
@@ -145,3 +145,23 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page and its length."""
     texts = page_text.extract_text(read_table(spark, folder, "pages"))
     return texts.select(F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def verify_documents(docs: DataFrame, received: str) -> DataFrame:
+    """Check a copy of the documents, whose texts are in column ``received``, against the manifest of ``docs``.
+
+    Only a row whose text is unchanged leads to the manifest's root with its proof.
+    """
+    leaf = lambda text: manifest.row_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), F.col(text))
+    leaves = docs.select("doc_id", "lang", leaf("text").alias("leaf"), leaf(received).alias("received_leaf"))
+    proved = manifest.prove_rows(leaves, "leaf", "lang", "doc_id")
+    folded = proved.withColumn("folded_root", manifest.fold(F.col("row.received_leaf"), F.col("proof")))
+    return folded.select(
+        "row.doc_id",
+        "row.leaf",
+        "subroot",
+        "root",
+        manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )

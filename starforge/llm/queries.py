@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import byte_pairs, licences, line_cleaning, manifest, mixing, page_text, quality_model, repeated_text, simhash, vector_groups, warc
+from starforge.llm import byte_pairs, language_id, licences, line_cleaning, manifest, mixing, page_text, quality_model, repeated_text, simhash, vector_groups, warc
 from starforge.session import new_folder
 
 
@@ -165,3 +165,11 @@ def verify_documents(docs: DataFrame, received: str) -> DataFrame:
         "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language from a model that never saw the held-out quarter of the ids."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    docs = read_table(spark, folder, "documents")
+    found = language_id.identify(docs, language_id.train(docs.where(~held_out))).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")

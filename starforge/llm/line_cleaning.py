@@ -6,6 +6,9 @@ and shuffles nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,8 @@ BOILERPLATE = (
     "accept (?:all )?cookies", "uses? cookies", "cookie policy", "privacy policy", "terms of (?:use|service)", "all rights reserved",
     "enable javascript", "lorem ipsum", "click here", "skip to (?:main )?content", "subscribe to our", "sign up for our",
 )
+# Each phrase holds one of these, which are faster to look for.
+_PHRASE_PARTS = ("cookie", "privacy p", "terms of", "ll rights", "javascript", "lorem ips", "click h", "skip to", "ibe to our", "up for our")
 # A line fails for its phrases if they make up this share of its characters.
 MIN_PHRASES = 0.3
 # A document is rejected if lines with more than this share of its visible characters fail.
@@ -45,15 +50,23 @@ def _visible(text: Column) -> Column:
 
 def line_passes(line: Column) -> Column:
     """Whether a line holds text: not mostly punctuation, no row of links, not much of it phrases of a page's frame."""
-    marks = F.regexp_count(line, F.lit(_MARK))
-    separators = F.regexp_count(line, F.lit(_SEPARATOR))
-    words = F.regexp_count(line, F.lit(r"\S+"))
-    navigation = (separators >= 3) & (separators * WORDS_PER_SEPARATOR >= words - separators)
-    lower, phrases = F.lower(line), "|".join(BOILERPLATE)
-    others = F.char_length(F.regexp_replace(lower, phrases, ""))
-    framed = F.when(lower.rlike(phrases), others <= (1 - MIN_PHRASES) * F.char_length(lower)).otherwise(False)
-    punctuation = ((marks >= MIN_MARKS) & (marks > MAX_PUNCTUATION * _visible(line))) | line.rlike(_NO_WORDS)
-    return ~(punctuation | navigation | framed)
+    # Most lines are settled by the first, cheap condition of each rule; no count stands twice in a condition.
+    needed = lambda visible: F.greatest(F.lit(MIN_MARKS - 1), MAX_PUNCTUATION * visible)
+    others = F.char_length(F.regexp_replace(line, "[A-Za-z0-9 ]++", ""))
+    many_others = others > needed(F.char_length(F.replace(line, F.lit(" "), F.lit(""))))
+    punctuation = (many_others & (F.regexp_count(line, F.lit(_MARK)) > needed(_visible(line)))) | line.rlike(_NO_WORDS)
+
+    separators, words = F.regexp_count(line, F.lit(_SEPARATOR)), F.regexp_count(line, F.lit(r"\S+"))
+    navigation = line.rlike("[|•»›>·/:]") & (separators >= F.greatest(F.lit(3), words / (WORDS_PER_SEPARATOR + 1)))
+
+    def is_framed(lower: Column) -> Column:
+        some_phrase = reduce(or_, (lower.contains(part) for part in _PHRASE_PARTS))
+        rest = F.char_length(F.regexp_replace(lower, "|".join(BOILERPLATE), ""))
+        return some_phrase & (rest <= (1 - MIN_PHRASES) * F.char_length(lower))
+
+    # An array of one, so that the line is put in lower case once.
+    framed = F.exists(F.array(F.lower(line)), is_framed)
+    return ~(navigation | punctuation | framed)
 
 
 # Bits that hold a window's place when windows are sorted by hash and place in one number.
@@ -72,7 +85,14 @@ def _repeated_windows(hashes: Column, packed: Column) -> Column:
     return F.sort_array(F.transform(again, place))
 
 
-def assess_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _repeated_windows_of_long(sorted_windows: Column) -> Column:
+    """The same for texts with more windows than such a number can place, from pairs of hash and place."""
+    same = lambda w, other: F.coalesce(w["hash"] == F.get(sorted_windows, other)["hash"], F.lit(False))
+    again = F.filter(sorted_windows, lambda w, i: same(w, i - 1) | same(w, i + 1))
+    return F.sort_array(F.transform(again, lambda w: w["place"]))
+
+
+def assess_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", packed_windows: int = 1 << _PLACE_BITS) -> DataFrame:
     """``docs`` as ``row`` with its counts, its cleaned text and the verdict.
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
@@ -83,6 +103,9 @@ def assess_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     characters in the others. ``kept`` is true for texts that pass the base
     rules and lose at most :data:`MAX_LOST`.
 
+    Texts with more than ``packed_windows`` windows of words are counted in a way
+    that takes more memory, with the same result.
+
     A NULL or empty text has no words and fails. Each row gives one row
     whatever its other columns hold.
     """
@@ -101,6 +124,7 @@ def assess_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.transform(F.filter("lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]")), lambda line: F.xxhash64(line)).alias("full_lines"),
         F.filter("lines", line_passes).alias("passed"),
     )
+    long = F.size("hashes") > packed_windows
     rows = rows.select(
         "row",
         "n_words",
@@ -108,10 +132,12 @@ def assess_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         (F.char_length("letters") - F.char_length(F.translate("letters", _SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
         (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("bigint").alias("n_dup_lines"),
         "hashes",
-        F.sort_array(F.transform("hashes", lambda h, i: F.shiftleft(h, _PLACE_BITS).bitwiseOR(i.cast("bigint")))).alias("packed"),
+        F.when(~long, F.sort_array(F.transform("hashes", lambda h, i: F.shiftleft(h, _PLACE_BITS).bitwiseOR(i.cast("bigint"))))).alias("packed"),
+        F.when(long, F.sort_array(F.transform("hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))).alias("pairs"),
         F.array_join("passed", "\n").alias("clean_text"),
     )
-    rows = rows.withColumn("again", _repeated_windows(F.col("hashes"), F.col("packed"))).drop("hashes", "packed")
+    again = F.coalesce(_repeated_windows(F.col("hashes"), F.col("packed")), _repeated_windows_of_long(F.col("pairs")))
+    rows = rows.withColumn("again", again).drop("hashes", "packed", "pairs")
     reach = F.transform("again", lambda at, i: F.least(F.lit(3), F.coalesce(F.get("again", i + 1) - at, F.lit(3))).cast("bigint"))
     rows = rows.withColumn("n_repeat_words", F.aggregate(reach, F.lit(0).cast("bigint"), lambda total, n: total + n))
     rows = rows.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))

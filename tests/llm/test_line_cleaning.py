@@ -23,7 +23,8 @@ def test_counts_match_plain_count(spark):
     texts = ["".join(rng.choice(["a", "b", "é", "🙂", " ", "\n", "\t", "\x0b", "\r", "#", " "]) for _ in range(rng.randint(0, 300))) for _ in range(80)]
     texts += [None, "", "a b c a b c a", "x " * 9000, "\n\n", " lead", "a\na\n a"]
     docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, words string")
-    for r in line_cleaning.assess_documents(docs).collect():
+    either_way = line_cleaning.assess_documents(docs).unionByName(line_cleaning.assess_documents(docs, packed_windows=20))
+    for r in either_way.collect():
         counts = plain_counts(texts[r.row.doc_id])
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == counts
         assert r.base_failed == (counts[0] < 50 or 100 * counts[4] > 50 * counts[0])

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.surrogate import assign_surrogate_key
 from starforge.session import materialize
 
 WINDOW = 100
@@ -305,13 +306,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     A NULL text counts as empty. A row without an id has no place in the order:
     it stays whole and makes nothing else a repeat. Rows that share their id
-    and length count as one document and get the same ranges.
+    and text count as one document and get the same ranges; different texts of
+    one id are documents of their own, in the order of their digests.
     """
     others = [c for c in docs.columns if c != text_col]
     rows = docs.select(
         F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"), F.col(text_col).alias("text"), F.octet_length(text_col).alias("size")
     ).withColumn("id", F.col("row").getField(id_col))
-    joined = rows.join(repeated_ranges(docs, id_col, text_col), ["id", "size"], "left").select("row", "text", "ranges")
+    rows = _tell_texts_apart(rows)
+    ranges = repeated_ranges(rows.select("id", "text"), "id", "text")
+    joined = rows.join(ranges, ["id", "size"], "left").select("row", "text", "ranges")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -332,6 +336,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return joined.mapInArrow(cut, f"row {row_type}, kept binary, n_bytes bigint, removed array<struct<start:int,stop:int>>")
 
 
+def _tell_texts_apart(rows: DataFrame) -> DataFrame:
+    """``rows`` as they are if no id repeats, else with new ids in the order of the old ones, one for each text of an id."""
+    if rows.where("id IS NOT NULL").groupBy("id").count().where("count > 1").isEmpty():
+        return rows
+    marked = rows.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+    texts = marked.where("id IS NOT NULL").select("id", "digest").distinct()
+    numbered = assign_surrogate_key(texts, [F.col("id"), F.col("digest")], "number")
+    return marked.join(numbered, ["id", "digest"], "left").select("row", "text", "size", F.col("number").alias("id"))
+
+
 def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     merged: list[tuple[int, int]] = []
     for start, stop in sorted(ranges):

@@ -165,10 +165,21 @@ def near_duplicate_groups(
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` without near duplicates: of each group the document of the smallest id stays.
+    """``docs`` without near duplicates: of each group exactly one row stays, one of the smallest id.
 
-    Rows without an id stay, as do all columns.
+    Every row is judged by its own text, also if others share its id. Rows
+    without an id come last, so such a row stays only if its whole group has
+    none. All columns stay.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, radius)
-    extra = groups.where(F.col("id") != F.col("component")).select(F.col("id").alias(id_col)).distinct()
-    return docs.join(extra, id_col, "left_anti").select(docs.columns)
+    ids = docs.groupBy(F.col(id_col).alias("id")).count()
+    if ids.where("count > 1 OR id IS NULL").isEmpty():
+        groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, radius)
+        extra = groups.where(F.col("id") != F.col("component")).select(F.col("id").alias(id_col))
+        return docs.join(extra, id_col, "left_anti").select(docs.columns)
+    # Written once, so that each row keeps its number.
+    rows = materialize(docs.select(F.struct("*").alias("row")), "rows").withColumn("number", F.monotonically_increasing_id())
+    own_id = F.col("row").getField(id_col)
+    keys = F.struct(own_id.isNull().alias("unnamed"), own_id.alias("id"), "number")
+    groups = near_duplicate_groups(rows.select(keys.alias("key"), F.col("row").getField(text_col).alias("text")), "key", "text", shingle_words, radius)
+    kept = groups.where(F.col("id.number") == F.col("component.number")).select("id.number")
+    return rows.join(kept, "number", "left_semi").select("row.*")

@@ -74,3 +74,13 @@ def test_odd_rows(spark):
     assert sorted((r.row.doc_id or 0, len(r.removed)) for r in rows) == [(0, 0), (0, 0), (1, 0), (1, 0), (2, 1)]
     assert all(bytes(r.kept).decode() is not None for r in rows)
     assert repeated_text.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    # Made-up texts of equal length; one id has two of them, and a row is repeated.
+    rng = random.Random(5)
+    a, b, c = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(3))
+    rows = [(0, a), (1, a), (1, b), (2, b), (2, c), (2, c), (None, c)]
+    got = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted(((r.row.doc_id is None, r.row.doc_id or 0, bytes(r.kept).decode()) for r in got))
+    assert kept == sorted([(False, 0, a), (False, 1, ""), (False, 1, b), (False, 2, ""), (False, 2, c), (False, 2, c), (True, 0, c)])

@@ -66,3 +66,17 @@ def test_missing_ids_and_empty_tables(spark):
     ]
     assert [r.doc_id for r in simhash.keep_one_per_group(docs).collect()].count(9) == 0
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays_where_ids_repeat(spark):
+    # Made-up rows: a repeated row, one id on two texts, near copies under other ids and without any.
+    rng = random.Random(8)
+    text = lambda: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(40))
+    a, b, c, d = (text() for _ in range(4))
+    rows = [(1, a, "x"), (1, a, "x"), (3, a, "y"), (3, b, "y"), (None, b, "z"), (None, c, "z"), (None, c, "z"), (5, d, "v"), (5, d, "w")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, number string")
+    kept = simhash.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    got = [tuple(r) for r in kept.collect()]
+    assert sorted((r[1] for r in got)) == sorted([a, b, c, d])
+    assert {r[:2] for r in got} == {(1, a), (3, b), (None, c), (5, d)}

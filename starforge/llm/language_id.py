@@ -220,9 +220,12 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike("\\p{L}")).select(
         F.col(lang_col).alias("lang"), drawn.alias("drawn"), F.substring(F.col(text_col), start, F.lit(STRETCH)).alias("excerpt")
     )
-    # Each task passes on no more than ``sample`` rows of a language.
+    # Only about twice as many rows as wanted reach the task that picks the lowest hashes, whatever a language's share.
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    chance = F.col("drawn") / F.lit(2.0**64) + 0.5
+    few = labelled.join(counts, "lang").where(chance * F.col("n") <= 2 * sample + 100)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("drawn", "excerpt"))
-    rows = labelled.withColumn("place", place).where(F.col("place") <= sample).orderBy("lang", "place").collect()
+    rows = few.withColumn("place", place).where(F.col("place") <= sample).orderBy("lang", "place").collect()
     return fit([(r.lang, r.excerpt) for r in rows])
 
 

@@ -76,10 +76,10 @@ class RunContext:
         warehouse = Warehouse(spark, root)
         now = dt.datetime.now().replace(microsecond=0)
         run = cls(
-            spark, {t: warehouse.read("raw", t) for t in RAW_TABLES}, loaded_at or now, as_of or (loaded_at or now).date(), warehouse
+            spark, warehouse.read_tables("raw", RAW_TABLES), loaded_at or now, as_of or (loaded_at or now).date(), warehouse
         )
-        run.adopt("silver", {t: warehouse.read("silver", t) for t in RAW_TABLES})
-        run.adopt("gold", {t: warehouse.read("gold", t) for t in GOLD_TABLES})
+        run.adopt("silver", warehouse.read_tables("silver", RAW_TABLES))
+        run.adopt("gold", warehouse.read_tables("gold", GOLD_TABLES))
         return run
 
     def memo(self, key: str, build):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from starforge.functions import parse_unsigned_id, parse_iso_date
+from starforge.functions import parse_iso_date
 from starforge.operators.table_ops import RetypeError, add_load_timestamp, retype_column, update_where
 from starforge.plans import gold as gold_sql
 from starforge.plans import quality
@@ -142,7 +142,10 @@ WHERE bdate IS NOT NULL AND NOT coalesce(
 
 def write_silver(run: RunContext, table: str) -> DataFrame:
     """Cleanse one extract into its silver table, replacing contents; returns the written table."""
-    return run.warehouse.write("silver", table, build_silver_table(table, run.raw, run.loaded_at, run.as_of))
+    rows = build_silver_table(table, run.raw, run.loaded_at, run.as_of)
+    if table == "crm_cust_info":  # choosing one row per id has sorted them already
+        rows = rows.sortWithinPartitions("cst_id")
+    return run.warehouse.write("silver", table, rows)
 
 
 def clean_customers(run: RunContext) -> DataFrame:
@@ -194,10 +197,14 @@ def typed_load_tables(run: RunContext) -> DataFrame:
 
 
 def customer_lookup(run: RunContext, customer_id: int = 10001) -> DataFrame:
-    """The cleansed record of one customer; only the raw rows of that id are cleansed, and nothing is written."""
-    wanted = F.lit(customer_id).cast("bigint")
-    rows = run.raw["crm_cust_info"].where(parse_unsigned_id(F.col("cst_id")) == wanted)
-    return build_silver_table("crm_cust_info", run.raw | {"crm_cust_info": rows}, run.loaded_at, run.as_of)
+    """The silver record of one customer, or no row; cleanses the customers first where no silver table exists.
+
+    The table's files are sorted by id, so the scan skips all pages but those
+    that can hold it.
+    """
+    if not run.warehouse.exists("silver", "crm_cust_info"):
+        clean_customers(run)
+    return run.warehouse.read("silver", "crm_cust_info").where(F.col("cst_id") == F.lit(customer_id).cast("bigint"))
 
 
 # ---------------------------------------------------------------- gold

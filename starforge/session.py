@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 import weakref
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins from runtime
@@ -96,9 +97,10 @@ def _hadoop(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _hadoop(spark, path)
-    return file_system.exists(hadoop_path)
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files in a folder of any storage that Spark reaches; none if it doesn't exist."""
+    file_system, path = _hadoop(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -111,15 +113,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def replace_text(spark: SparkSession, path: str, text: str) -> None:
-    """Put a small text file in place of any earlier one in a single step."""
-    written = f"{path}-{uuid.uuid4().hex}"
-    file_system, source = _hadoop(spark, written)
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small text file, whole or not at all; False if there is one already."""
+    folder, name = path.rsplit("/", 1)
+    file_system, source = _hadoop(spark, f"{folder}/_{name}-{uuid.uuid4().hex}")
     stream = file_system.create(source)
     stream.write(bytearray(text.encode()))
     stream.close()
     fs = spark._jvm.org.apache.hadoop.fs
-    overwrite = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 1)
-    overwrite[0] = getattr(fs, "Options$Rename").OVERWRITE
+    options = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 0)
     context = fs.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
-    context.rename(file_system.makeQualified(source), file_system.makeQualified(fs.Path(path)), overwrite)
+    target = file_system.makeQualified(fs.Path(path))
+    if not file_system.exists(target):
+        try:
+            context.rename(file_system.makeQualified(source), target, options)
+            return True
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" not in str(error.java_exception):
+                raise
+    file_system.delete(source, False)
+    return False

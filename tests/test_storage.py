@@ -211,3 +211,48 @@ def test_held_results_and_last_good_versions_survive(spark, work):
     wh.write("gold", "published", spark.range(4))
     other.publish("published")
     assert spark.newSession().table("published").count() == 2
+
+
+def test_deliveries_count_once_and_as_a_whole(spark, work, monkeypatch):
+    wh = Warehouse(spark, os.path.join(work, "deliveries"))
+    day = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id long")
+    assert wh.deliver("raw", "lines", day(1, 1, 2), "monday")
+    assert not wh.deliver("raw", "lines", day(1, 1, 2), "monday")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:  # stopped after the rows were written, before they count
+        patch.setattr(wh, "_release", stop)
+        with pytest.raises(KeyboardInterrupt):
+            wh.deliver("raw", "lines", day(3), "tuesday")
+    rows = lambda: sorted(r.id for r in wh.read("raw", "lines").collect())
+    assert rows() == [1, 1, 2] and wh.loads("raw", "lines") == {"monday"}
+    assert wh.deliver("raw", "lines", day(3), "tuesday")
+    assert rows() == sorted(r.id for r in spark.table("raw.lines").collect()) == [1, 1, 2, 3]
+
+
+def test_star_schema_changes_in_one_step(spark, odd_run, work, monkeypatch):
+    run = RunContext(spark, odd_run.raw, LOADED_AT, AS_OF, Warehouse(spark, os.path.join(work, "star")))
+    refresh.refresh_gold(run)
+    names = ["dim_customers", "dim_products", "fact_sales"]
+    held = lambda: [spark.newSession().table(n).count() for n in names]
+    before = held()
+    fewer = dict(odd_run.raw, crm_cust_info=odd_run.raw["crm_cust_info"].limit(3), crm_sales_details=odd_run.raw["crm_sales_details"].limit(5))
+    later = lambda: RunContext(spark, fewer, LOADED_AT, AS_OF, Warehouse(spark, run.warehouse.root))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    for step, expected in (("_release", before), ("_show", [3, before[1], 5])):
+        with monkeypatch.context() as patch:
+            patch.setattr(Warehouse, step, stop)
+            with pytest.raises(KeyboardInterrupt):
+                refresh.refresh_gold(later())
+        assert held()[:2] == expected[:2] and (held()[2] == before[2]) == (step == "_release")
+
+
+def test_writers_of_one_layer_keep_each_others_tables(spark, work):
+    wh = Warehouse(spark, os.path.join(work, "writers"))
+    refresh.run_concurrently({f"t{i}": (lambda i=i: wh.write("silver", f"t{i}", spark.range(i))) for i in range(6)})
+    assert [wh.read("silver", f"t{i}").count() for i in range(6)] == list(range(6))

@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.plans import estimates, forecast, identity, profiling, quality, refresh, reports, segments
+from starforge.plans import catalog, discovery, estimates, forecast, identity, profiling, quality, quarantine, refresh, reports, segments
 from starforge.plans.context import RunContext, run_settings
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -43,6 +43,8 @@ patch_create_dates = _job(refresh.patch_create_dates)
 retype_birthdate = _job(refresh.retype_birthdate)
 customer_lookup = _job(refresh.customer_lookup)
 quality_check_suite = _job(refresh.quality_check_suite)
+quarantine_unreadable_rows = _job(quarantine.quarantine_unreadable_rows)
+gold_data_catalog = _job(catalog.gold_data_catalog)
 
 
 def build_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,6 +121,15 @@ customer_identity_clusters = _job(identity.customer_identity_clusters)
 customer_rfm_segments = _job(segments.customer_rfm_segments)
 monthly_sales_forecast = _job(forecast.monthly_sales_forecast)
 
+customer_lifetime_value = _job(reports.customer_lifetime_value)
+product_sales_summary = _job(reports.product_sales_summary)
+sales_layer_reconciliation = _job(reports.sales_layer_reconciliation)
+
+# What columns say about each other.
+discover_keys = _job(discovery.discover_keys)
+discover_references = _job(discovery.discover_references)
+orphan_number_repairs = _job(discovery.orphan_number_repairs)
+
 # Profiles and estimates.
 raw_column_profile = _job(profiling.raw_column_profile)
 duplicate_raw_rows = _job(profiling.duplicate_raw_rows)

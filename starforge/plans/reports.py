@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.running import running_sum
 from starforge.session import materialize
+from starforge.plans import sql_fragments as q
 from starforge.plans.context import RunContext
 from starforge.plans.gold import GOLD_CTES
 from starforge.plans.silver import (
@@ -841,3 +842,110 @@ FROM a LEFT JOIN a b ON b.sls_cust_id = a.sls_cust_id AND b.y = a.y + 1
 WHERE a.y + 1 IN (SELECT y FROM n)
 GROUP BY a.y
 """
+
+
+# ---------------------------------------------------------------- lifetime value, all products, layers
+
+
+def customer_lifetime_value(run: RunContext) -> DataFrame:
+    """Each customer's projected revenue: average order value times the orders expected over its lifespan.
+
+    A customer is expected to stay for its own lifespan or the mean of all
+    customers, whichever is longer, and to go on ordering as often as so far.
+    """
+    customers = materialize(customer_sales_summary(run).select("customer_id", "orders", "avg_order_value", "lifespan_months"), "customer-summary")
+    mean = customers.agg(F.avg("lifespan_months")).first()[0]
+    lifespan, orders = F.col("lifespan_months"), F.col("orders")
+    stay = F.greatest(F.lit(mean).cast("double"), lifespan.cast("double"))
+    expected = F.when((orders == 0) | lifespan.isNull(), None).when(lifespan == 0, orders.cast("double")).otherwise(1 + (orders - 1) * stay / lifespan)
+    return customers.select(
+        "customer_id", "orders", "avg_order_value", "lifespan_months", expected.alias("expected_orders"), (F.col("avg_order_value") * expected).alias("lifetime_value")
+    )
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+SELECT customer_id, orders, avg_order_value, lifespan_months, expected_orders, avg_order_value * expected_orders AS lifetime_value
+FROM (SELECT *, CASE WHEN orders = 0 OR lifespan_months IS NULL THEN NULL WHEN lifespan_months = 0 THEN CAST(orders AS DOUBLE)
+                     ELSE 1 + (orders - 1) * greatest(avg(lifespan_months) OVER (), lifespan_months) / lifespan_months END AS expected_orders
+      FROM ({CUSTOMER_SALES_SUMMARY_SQL}) c) e
+"""
+
+
+def product_sales_summary(run: RunContext) -> DataFrame:
+    """Every product's sales over all years, whether the catalogue or only the order lines know it, also without any sale."""
+    from starforge.functions import product_code_of
+
+    catalogue = run.raw["crm_prd_info"].select(product_code_of(F.col("prd_key")).alias("product_key")).where("product_key IS NOT NULL").distinct()
+    sales = (
+        _sales(run)
+        .where(F.col("sls_prd_key").isNotNull())
+        .groupBy(F.col("sls_prd_key").alias("product_key"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.countDistinct("sls_ord_num").alias("orders"),
+            F.countDistinct("sls_cust_id").alias("customers"),
+            F.sum("sls_quantity").alias("total_quantity"),
+            F.sum("sls_sales").alias("total_sales"),
+            F.min("sls_ord_dt").alias("first_sale_date"),
+            F.max("sls_ord_dt").alias("last_sale_date"),
+        )
+    )
+    joined = catalogue.withColumn("in_catalogue", F.lit(True)).join(sales, "product_key", "full")
+    return joined.select(
+        "product_key",
+        F.coalesce("in_catalogue", F.lit(False)).alias("in_catalogue"),
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("lines", "orders", "customers")),
+        "total_quantity",
+        "total_sales",
+        "first_sale_date",
+        "last_sale_date",
+    )
+
+
+PRODUCT_SALES_SUMMARY_SQL = SALES_CTE + f"""
+, p AS (SELECT DISTINCT prd_key AS product_key FROM ({CLEAN_PRODUCTS_SQL}) v WHERE prd_key IS NOT NULL),
+t AS (SELECT sls_prd_key AS product_key, count(*) AS lines, count(DISTINCT sls_ord_num) AS orders, count(DISTINCT sls_cust_id) AS customers,
+             CAST(sum(sls_quantity) AS BIGINT) AS total_quantity, CAST(sum(sls_sales) AS BIGINT) AS total_sales,
+             min(sls_ord_dt) AS first_sale_date, max(sls_ord_dt) AS last_sale_date
+      FROM s WHERE sls_prd_key IS NOT NULL GROUP BY 1)
+SELECT coalesce(p.product_key, t.product_key) AS product_key, p.product_key IS NOT NULL AS in_catalogue, coalesce(lines, 0) AS lines,
+       coalesce(orders, 0) AS orders, coalesce(customers, 0) AS customers, total_quantity, total_sales, first_sale_date, last_sale_date
+FROM p FULL JOIN t ON p.product_key = t.product_key
+"""
+
+
+def sales_layer_reconciliation(run: RunContext) -> DataFrame:
+    """Lines and revenue per order year in the raw extract, after cleansing and in the fact, with what each step changes.
+
+    Every layer is reduced to its years first; those few rows are put side by side.
+    """
+    from starforge.functions import parse_compact_date, parse_whole_number
+
+    raw = run.raw["crm_sales_details"].select(parse_compact_date(F.col("sls_ord_dt")).alias("day"), parse_whole_number(F.col("sls_sales")).alias("raw_sales"))
+    cleansed = _sales(run).select(F.col("sls_ord_dt").alias("day"), F.col("sls_sales").alias("repaired_sales"), F.lit(1).alias("lines"))
+    fact = _fact_lines(run).select(F.col("order_date").alias("day"), F.col("sales_amount").alias("fact_sales"), F.lit(1).alias("fact_lines"))
+    measures = ("lines", "raw_sales", "repaired_sales", "fact_lines", "fact_sales")
+
+    def by_year(layer: DataFrame) -> DataFrame:
+        sums = [F.sum(m).alias(m) for m in layer.columns[1:]]
+        return layer.groupBy(F.year("day").alias("order_year")).agg(*sums)
+
+    years = by_year(raw).unionByName(by_year(cleansed), True).unionByName(by_year(fact), True).groupBy("order_year")
+    return years.agg(*(F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in measures)).select(
+        "order_year",
+        *measures,
+        (F.col("repaired_sales") - F.col("raw_sales")).alias("repair_change"),
+        (F.col("fact_sales") - F.col("repaired_sales")).alias("match_change"),
+    )
+
+
+SALES_LAYER_RECONCILIATION_SQL = GOLD_CTES + f"""
+, r AS (SELECT year({q.compact_date('sls_ord_dt')}) AS y, sum({q.whole_number('sls_sales')}) AS raw_sales FROM crm_sales_details GROUP BY 1),
+c AS (SELECT year(sls_ord_dt) AS y, count(*) AS lines, sum(sls_sales) AS repaired_sales FROM silver_sales GROUP BY 1),
+f AS (SELECT year(order_date) AS y, count(*) AS fact_lines, sum(sales_amount) AS fact_sales FROM fact_sales GROUP BY 1)
+SELECT CAST(c.y AS INTEGER) AS order_year, lines, CAST(coalesce(raw_sales, 0) AS BIGINT) AS raw_sales,
+       CAST(coalesce(repaired_sales, 0) AS BIGINT) AS repaired_sales, fact_lines, CAST(coalesce(fact_sales, 0) AS BIGINT) AS fact_sales,
+       CAST(coalesce(repaired_sales, 0) - coalesce(raw_sales, 0) AS BIGINT) AS repair_change,
+       CAST(coalesce(fact_sales, 0) - coalesce(repaired_sales, 0) AS BIGINT) AS match_change
+FROM c JOIN r ON c.y IS NOT DISTINCT FROM r.y JOIN f ON c.y IS NOT DISTINCT FROM f.y
+"""

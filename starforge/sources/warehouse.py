@@ -16,6 +16,7 @@ storage's own retention removes them.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from hashlib import sha256
@@ -28,6 +29,7 @@ LAYERS = ("raw", "silver", "gold")
 _RELEASES = "releases"
 # The only load of a table that refreshes replace.
 _REFRESH = "refresh"
+_one_at_a_time = threading.RLock()
 # Table, load id and folder of every part of a layer.
 Parts = dict[str, dict[str, str]]
 
@@ -129,7 +131,10 @@ class Warehouse:
 
     def _parts(self, layer: str) -> tuple[int, Parts]:
         """The newest release's number and what it lists."""
-        folder = f"{self.root}/{layer}/{_RELEASES}"
+        with _one_at_a_time:
+            return self._newest(f"{self.root}/{layer}/{_RELEASES}")
+
+    def _newest(self, folder: str) -> tuple[int, Parts]:
         names = [name for name in list_names(self.spark, folder) if name.endswith(".txt")]
         parts: Parts = {}
         if not names:
@@ -141,13 +146,15 @@ class Warehouse:
 
     def _release(self, layer: str, change: Callable[[Parts], None]) -> None:
         """Publish the newest release with ``change`` made to it."""
-        while True:
-            number, parts = self._parts(layer)
-            change(parts)
-            release = f"{number + 1:012d}"
-            lines = [f"{release}\t{name}\t{path}\t{load_id}" for name, loads in parts.items() for load_id, path in loads.items()]
-            if create_text(self.spark, f"{self.root}/{layer}/{_RELEASES}/{release}.txt", "\n".join(lines)):
-                return
+        # Threads take turns; other drivers are told apart by the file that only one of them can make.
+        with _one_at_a_time:
+            while True:
+                number, parts = self._parts(layer)
+                change(parts)
+                release = f"{number + 1:012d}"
+                lines = [f"{release}\t{name}\t{path}\t{load_id}" for name, loads in parts.items() for load_id, path in loads.items()]
+                if create_text(self.spark, f"{self.root}/{layer}/{_RELEASES}/{release}.txt", "\n".join(lines)):
+                    return
 
     def _show(self, view: str, layer: str, name: str) -> None:
         """A view of the table as of the newest release at the time of each query.

@@ -251,6 +251,8 @@ def encode_texts(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["id", "ids"])
         # The process goes on to other tasks, which need the memory.
         splitter.forget()
+        # The worker may wait for other tasks long after this one.
+        pa.default_memory_pool().release_unused()
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return source.mapInArrow(encoded, f"id {source.schema['id'].dataType.simpleString()}, ids array<int>")

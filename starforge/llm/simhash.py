@@ -54,6 +54,9 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for batch in batches:
             values = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], ["id", "fingerprint"])
+            # Batches of long texts would otherwise stay with the worker.
+            del batch
+            pa.default_memory_pool().release_unused()
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return source.mapInArrow(hashed, f"id {source.schema['id'].dataType.simpleString()}, fingerprint bigint")

@@ -82,33 +82,62 @@ def fit_positive_unlabelled(
     return QualityModel(mean, scale, weights)
 
 
-def _features_of(docs: DataFrame, text_col: str) -> np.ndarray:
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, steps: int = 300, margin: float = 0.01) -> float:
+    """The share of positives in unlabelled text, from these two alone.
+
+    A model learns to tell positives from unlabelled text on one half of each.
+    On the other half, any part of the scores' range holds at least the prior's
+    share of what it holds of the positives, and only as much where there is no
+    bad text. The top range with the lowest ratio therefore gives the prior;
+    ``margin`` is the chance that sampling error misleads the choice of it.
+    """
+    if min(len(positive), len(unlabelled)) < 4:
+        return 0.5
+    mean, scale = unlabelled.mean(0), unlabelled.std(0) + 1e-3
+    p, u = _with_bias(positive, mean, scale), _with_bias(unlabelled, mean, scale)
+    weights = np.zeros(p.shape[1])
+    for _ in range(steps):
+        on_p, on_u = 1 / (1 + np.exp(-p[::2] @ weights)), 1 / (1 + np.exp(-u[::2] @ weights))
+        weights += 0.5 * (p[::2].T @ (1 - on_p) / len(on_p) - u[::2].T @ on_u / len(on_u)) / 2 - 5e-4 * weights
+    at_p, at_u = np.sort(p[1::2] @ weights), np.sort(u[1::2] @ weights)
+    share_p, share_u = (1 - np.searchsorted(at, at_p) / len(at) for at in (at_p, at_u))
+    error = sum(np.sqrt(np.log(4 / margin) / 2 / len(at)) for at in (at_p, at_u))
+    best = np.argmin((share_u + error) / share_p)
+    return float(np.clip(share_u[best] / share_p[best], 0.01, 0.99))
+
+
+def _features_of(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> np.ndarray:
+    """Features of the texts with the given ids, one text for each id in order of the ids' hashes."""
+
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [text_features(text.as_py()) for text in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["features"])
-
-    rows = docs.select(text_col).mapInArrow(described, "features array<double>").toArrow()["features"].to_pylist()
+            rows = [text_features(text.as_py()) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["id", "features"])
+
+    source = docs.join(F.broadcast(ids), id_col, "left_semi").select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    described_rows = source.mapInArrow(described, f"id {source.schema['id'].dataType.simpleString()}, features array<double>")
+    # Rows that share an id are reduced to one before anything reaches the driver.
+    single = described_rows.groupBy("id").agg(F.min("features").alias("features")).orderBy(F.xxhash64("id"), "id")
+    rows = single.select("features").toArrow()["features"].to_pylist()
     return np.array(rows, float).reshape(len(rows), len(text_features("")))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit a model on at most ``sample_rows`` texts labelled 1 and as many texts of any kind.
 
-    ``docs`` and ``labels`` are the rows that may be learnt from. The share of
-    good text is estimated from all of ``labels``. The samples follow from the
-    ids alone. Without any positive text, every text scores one half.
+    ``docs`` and ``labels`` are the rows that may be learnt from. Other labels
+    than 1 are not used: the share of good text is estimated from the two
+    samples. These follow from the ids alone; of rows that share an id, one
+    counts. Without any positive text, every text scores one half.
     """
-    lowest = lambda rows: rows.select(id_col).where(F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(sample_rows)
-    known = labels.where(F.col(label_col).isNotNull())
-    prior = known.agg(F.avg(F.col(label_col).cast("double"))).first()[0]
+    lowest = lambda rows: rows.select(id_col).where(F.col(id_col).isNotNull()).distinct().orderBy(F.xxhash64(id_col), id_col).limit(sample_rows)
     # Both lists of ids are bounded by sample_rows.
-    positive = _features_of(docs.join(F.broadcast(lowest(known.where(F.col(label_col) == 1)).distinct()), id_col, "left_semi"), text_col)
-    unlabelled = _features_of(docs.join(F.broadcast(lowest(docs).distinct()), id_col, "left_semi"), text_col)
+    positive = _features_of(docs, lowest(labels.where(F.col(label_col) == 1)), id_col, text_col)
+    unlabelled = _features_of(docs, lowest(docs), id_col, text_col)
     if not len(positive) or not len(unlabelled):
         width = len(text_features(""))
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width + 1))
-    return fit_positive_unlabelled(positive, unlabelled, min(prior, 0.99))
+    return fit_positive_unlabelled(positive, unlabelled, estimate_prior(positive, unlabelled))
 
 
 def score_documents(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -80,7 +80,7 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     model = quality_model.train(docs.where(~held_out), labels.where(~held_out))
     scores = quality_model.score_documents(docs, model).withColumnRenamed("id", "doc_id")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,4 +172,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
     docs = read_table(spark, folder, "documents")
     found = language_id.identify(docs, language_id.train(docs.where(~held_out))).withColumnRenamed("id", "doc_id")
-    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("lang").alias("lang_pred"), "score")

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.simhash import spanning_links
 from starforge.operators.graph import connected_components
 from starforge.session import materialize
 
@@ -98,13 +99,17 @@ def fit_index(sample: np.ndarray, codes: int, similarity: float, recall: float)
 
 
 def similar_vectors(vectors: DataFrame, similarity: float, recall: float = 0.99) -> DataFrame:
-    """Pairs ``(a, b)``, a < b, of the different vectors of a ``label`` with a cosine of ``similarity`` or more.
+    """Links between the different vectors of a ``label`` with a cosine of ``similarity`` or more, summed up.
 
-    ``vectors`` holds ``(id, label, vector)`` with finite vectors other than zero.
+    ``vectors`` holds ``(id, label, vector, copies)`` with finite vectors other
+    than zero. The result is ``(id, others, root)``: wherever tiles of vectors
+    are compared, each linked vector has a row with the copies of those it is
+    linked to there and one vector that it reaches. Every pair counts in one
+    place only, so ``others`` adds up over a vector's rows.
     """
     sampled = vectors.orderBy(F.xxhash64("vector"), "id").limit(SAMPLE_ROWS).select("vector").toArrow()["vector"].to_pylist()
     if not sampled:
-        return vectors.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+        return vectors.select("id", F.col("copies").alias("others"), F.col("id").alias("root")).limit(0)
     longest = max(map(len, sampled))
     sample = unit(np.array([v + [0.0] * (longest - len(v)) for v in sampled], float))
     per_label = vectors.groupBy("label").count().agg(F.max("count")).first()[0]
@@ -114,41 +119,63 @@ def similar_vectors(vectors: DataFrame, similarity: float, recall: float = 0.99)
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # One call for each length that occurs, which is nearly always one.
-            lengths = pc.list_value_length(batch.column(2)).to_numpy(zero_copy_only=False)
+            lengths = pc.list_value_length(batch.column(3)).to_numpy(zero_copy_only=False)
             for length in np.unique(lengths):
                 part = batch.take(pa.array(np.flatnonzero(lengths == length)))
-                cells = index.nearest_cells(unit(_matrix(part.column(2)))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(cells))], ["id", "label", "vector", "cells"])
+                cells = index.nearest_cells(unit(_matrix(part.column(3)))).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(cells))], ["id", "label", "copies", "vector", "cells"])
 
     id_type, label_type = (vectors.schema[c].dataType.simpleString() for c in ("id", "label"))
     vector_type = vectors.schema["vector"].dataType.simpleString()
     cells = materialize(
-        vectors.select("id", "label", "vector").mapInArrow(placed, f"id {id_type}, label {label_type}, vector {vector_type}, cells array<int>"),
+        vectors.select("id", "label", F.col("copies").cast("bigint"), "vector").mapInArrow(
+            placed, f"id {id_type}, label {label_type}, copies bigint, vector {vector_type}, cells array<int>"
+        ),
         "vector-cells",
     )
     key = ["label", "dimensions", "cell"]
-    visits = cells.select("id", "label", "vector", F.size("vector").alias("dimensions"), F.posexplode("cells").alias("rank", "cell"))
+    visits = cells.select("*", F.size("vector").alias("dimensions"), F.posexplode("cells").alias("rank", "cell"))
     parts = visits.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("parts"))
     tiles = (
         visits.join(parts, key)
         .groupBy(*key, (F.col("rank") == 0).alias("home"), F.pmod(F.xxhash64("id"), "parts").alias("part"))
-        .agg(F.collect_list(F.struct("id", "vector")).alias("tile"))
+        .agg(F.collect_list(F.struct("id", "copies", "vector", "cells")).alias("tile"))
     )
     tiles = materialize(tiles, "vector-tiles")
     homes = tiles.where("home").select(*key, F.col("part").alias("home_part"), F.col("tile").alias("a"))
     guests = tiles.select(*key, "home", "part", F.col("tile").alias("b"))
-    pairs = homes.join(guests, key).where(~F.col("home") | (F.col("part") >= F.col("home_part"))).select("a", "b")
+    itself = F.col("home") & (F.col("part") == F.col("home_part"))
+    pairs = homes.join(guests, key).where(~F.col("home") | (F.col("part") >= F.col("home_part"))).select("a", "b", "cell", itself.alias("itself"))
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in zip(batch.column(0), batch.column(1)):
-                left, right = (unit(_matrix(x.values.field("vector"))) for x in (a, b))
-                at, to = np.nonzero(left @ right.T >= similarity)
-                first, second = a.values.field("id").take(pa.array(at)), b.values.field("id").take(pa.array(to))
-                yield pa.RecordBatch.from_arrays([first, second], ["a", "b"])
-
-    found = pairs.mapInArrow(verified, f"a {id_type}, b {id_type}").where("a != b")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            for a, b, cell, same in zip(*batch.columns[:2], batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                (left, visited, a_copies), (right, b_cells, b_copies) = map(_tile, (a, b))
+                near = left @ right.T >= similarity
+                if same:
+                    np.fill_diagonal(near, False)
+                # A pair that also meets in the guest's own cell counts in the smaller of the two.
+                own = b_cells[:, 0]
+                for smaller in np.unique(own[own < cell]):
+                    near[np.ix_((visited == smaller).any(1), own == smaller)] = False
+                at, to = np.nonzero(near)
+                ids, others = a.values.field("id"), near @ b_copies
+                if not same:
+                    ids, others = pa.concat_arrays([ids, b.values.field("id")]), np.concatenate([others, near.T @ a_copies])
+                    to = to + len(left)
+                root = np.arange(len(ids))
+                linked, reached = spanning_links(at, to)
+                root[linked] = reached
+                some = np.flatnonzero(others)
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(some)), pa.array(others[some]), ids.take(pa.array(root[some]))], ["id", "others", "root"])
+
+    return pairs.mapInArrow(verified, f"id {id_type}, others bigint, root {id_type}")
+
+
+def _tile(rows: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A tile's unit vectors, the cells that each visits, and how many rows each stands for."""
+    vectors, cells, copies = (rows.values.field(name) for name in ("vector", "cells", "copies"))
+    return unit(_matrix(vectors)), cells.flatten().to_numpy().reshape(len(cells), -1), copies.to_numpy()
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -171,11 +198,9 @@ def near_duplicate_vectors(
     different = materialize(
         rows.where(usable).groupBy("label", "vector").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "vectors"
     )
-    pairs = materialize(similar_vectors(different.select(F.col("first_id").alias("id"), "label", "vector"), similarity), "vector-links")
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    copies = different.select(F.col("first_id").alias("b"), "copies")
-    others = both.join(copies, "b").groupBy(F.col("a").alias("first_id")).agg(F.sum("copies").alias("others"))
-    groups = connected_components(pairs, "a", "b").withColumnRenamed("node", "first_id")
+    links = materialize(similar_vectors(different.select(F.col("first_id").alias("id"), "label", "vector", "copies"), similarity), "vector-links")
+    others = links.groupBy(F.col("id").alias("first_id")).agg(F.sum("others").alias("others"))
+    groups = connected_components(links, "id", "root").withColumnRenamed("node", "first_id")
     known = different.join(others, "first_id", "left").join(groups, "first_id", "left").select(
         "label", "vector", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "first_id").alias("component")
     )

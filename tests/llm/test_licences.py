@@ -65,3 +65,33 @@ def test_sentences_end_at_blank_lines_and_around_known_lines(spark):
     rows = [(name, text.format(line)) for name, line in short.items() for text in ("Intro\n{}\nMore text", "By us. {}\n\nMore text", "{}\r\n\r\nMore")]
     docs = spark.createDataFrame(rows, "doc_id string, text string")
     assert all(r.licences == [r.id] for r in licences.find_licences(docs).collect())
+
+
+def test_every_licence_is_found_by_each_of_its_wordings_and_no_other(spark):
+    rows = [(f"{licence}|{name}", f"Notes.\nThis tool is distributed under the terms of the {name.upper()}.\nMore.") for licence, names in licences.NAMES.items() for name in names]
+    for licence, rules in licences.RULES.items():
+        rows += [(f"{licence}|text {i}", ". ".join(licences.SENTENCES[s] for s in rule if s[0] != "!") + ".") for i, rule in enumerate(rules)]
+    got = licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(licences.NAMES) >= 40 and len(got) == len(rows)
+    assert {r.id: r.licences for r in got if r.licences != [r.id.split("|")[0]]} == {}
+
+
+def test_families_denials_and_odd_rows(spark):
+    endorsement = "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission."
+    texts = [
+        (f"{BSD}\n\n{endorsement}", ["BSD-3-Clause"]),
+        (f"{BSD}\n\n{endorsement}\n\n{BSD}", ["BSD-2-Clause", "BSD-3-Clause"]),
+        (GPL.replace("General", "Lesser General", 1), ["LGPL-3.0"]),
+        (GPL.replace("version 3", "version 2"), ["GPL-2.0"]),
+        ("This file is no longer released under the MIT License.", []),
+        ("It was not licensed under the MIT Licence. It is licensed under the ISC Licence.", ["ISC"]),
+        ("Licensed under the GNU GPL v3 or later.", ["GPL-3.0"]),
+        ("Licensed under the Mozilla Public License, version 2.0 only.", ["MPL-2.0"]),
+        ("Released under the MIT License.\n" * 30_000, ["MIT"]),
+        (f"{BSD}\n" * 3_000, ["BSD-2-Clause"]),
+        ("", []),
+        (None, []),
+    ]
+    rows = [(1, text, "own", ["own"]) for text, _ in texts]  # one id for all, and names that the result has too
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id string, licences array<string>").coalesce(1)
+    assert [r.licences for r in licences.find_licences(docs).collect()] == [found for _, found in texts]

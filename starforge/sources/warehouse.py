@@ -22,6 +22,7 @@ from collections.abc import Callable, Mapping, Sequence
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.session import create_text, list_names, read_text
 
@@ -109,6 +110,41 @@ class Warehouse:
         self._show(f"{layer}.{name}", layer, name)
         return bool(added)
 
+    def revise(self, layer: str, change: Callable[[str, DataFrame], DataFrame | None]) -> None:
+        """Rewrite rows of a layer's tables, all in one step; deliveries in them stay known by their ids.
+
+        ``change`` takes a table's name and rows and returns its new rows, or None
+        if it stays as it is. Deliveries in a table stay known by their ids. If one
+        of the tables changes meanwhile, this fails and leaves them all as they are.
+        """
+        held, folders = self._parts(layer)[1], {}
+        for name in held:
+            rows = change(name, self._rows(layer, name, held))
+            if rows is not None:
+                folders[name] = self.stage(layer, name, rows)
+        if not folders:
+            return []
+
+        def replace(parts: Parts) -> None:
+            changed = [name for name in folders if parts.get(name) != held[name]]
+            if changed:
+                raise RuntimeError(f"{', '.join(changed)} changed during the revision of {layer}; start it again")
+            parts.update({name: dict.fromkeys(held[name], folder) for name, folder in folders.items()})
+
+        self._release(layer, replace)
+        self.create_layer(layer)
+        for name in folders:
+            self._show(f"{layer}.{name}", layer, name)
+        return list(folders)
+
+    def outdated(self, layer: str) -> list[str]:
+        """Folders that only earlier releases list, for the storage's clean-up."""
+        base = f"{self.root}/{layer}"
+        listed = self.spark.read.text(f"{base}/{_RELEASES}").select(F.split("value", "\t").alias("v"))
+        folders = {f"{base}/{r.name}/{r.folder}" for r in listed.select(F.col("v")[1].alias("name"), F.col("v")[2].alias("folder")).distinct().collect()}
+        current = {f"{base}/{name}/{folder}" for name, loads in self._parts(layer)[1].items() for folder in loads.values()}
+        return sorted(folders - current)
+
     def append(self, layer: str, name: str, df: DataFrame) -> None:
         """Add ``df``'s rows to an existing table, matching columns by name."""
         self.deliver(layer, name, df, uuid.uuid4().hex)
@@ -121,9 +157,11 @@ class Warehouse:
     def read_tables(self, layer: str, names: Sequence[str]) -> dict[str, DataFrame]:
         """Several tables of one release, so that they belong together."""
         parts = self._parts(layer)[1]
-        return {
-            name: self.spark.read.parquet(*(f"{self.root}/{layer}/{name}/{folder}" for folder in parts[name].values())) for name in names
-        }
+        return {name: self._rows(layer, name, parts) for name in names}
+
+    def _rows(self, layer: str, name: str, parts: Parts) -> DataFrame:
+        # After a revision, deliveries share a folder.
+        return self.spark.read.parquet(*(f"{self.root}/{layer}/{name}/{folder}" for folder in dict.fromkeys(parts[name].values())))
 
     def publish(self, name: str, layer: str = "gold") -> None:
         """Expose a written table under its bare name to SQL users of every session on this catalog."""

@@ -702,12 +702,17 @@ GROUP BY 1
 
 
 def sales_rollup(run: RunContext) -> DataFrame:
-    """Revenue and lines by category, product line and year, with subtotals and a grand total."""
+    """Revenue and lines by category, product line and year, with subtotals and a grand total.
+
+    Lines are summed to the finest level first, so only its few rows are copied for each level.
+    """
     f = _fact_with_products(run, "category", "product_line").withColumn(
         "order_year", F.year("order_date").cast("int")
     )
-    rolled = f.rollup("category", "product_line", "order_year").agg(
-        F.sum("sales_amount").alias("total_sales"), F.count(F.lit(1)).alias("lines"), F.grouping_id().alias("__g")
+    levels = ["category", "product_line", "order_year"]
+    finest = f.groupBy(*levels).agg(F.sum("sales_amount").alias("sales"), F.count(F.lit(1)).alias("lines"))
+    rolled = finest.rollup(*levels).agg(
+        F.sum("sales").alias("total_sales"), F.sum("lines").alias("lines"), F.grouping_id().alias("__g")
     )
     level = F.when(F.col("__g") == 0, 0).when(F.col("__g") == 1, 1).when(F.col("__g") == 3, 2).otherwise(3)
     return rolled.select(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.plans import refresh
 from starforge.plans.context import RunContext
 from starforge.streaming.customers import CUSTOMER_COLUMNS, ensure_customer_table, latest_customers_stream
-from starforge.streaming.sales import BATCH, land_sales_stream, monthly_sales_stream, orphan_sales_stream
+from starforge.streaming.sales import BATCH, MONTHLY_SALES, land_sales_stream, monthly_sales_stream, orphan_sales_stream
 
 
 def _paths(run: RunContext, name: str) -> tuple[str, str]:
@@ -35,9 +35,9 @@ def stream_land_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     run = RunContext.from_session(spark, source_dir)
-    target, ckpt = _paths(run, "monthly_sales")
-    monthly_sales_stream(spark, _source(source_dir, "crm_sales_details"), target, ckpt).awaitTermination()
-    return spark.read.parquet(target)
+    _, ckpt = _paths(run, MONTHLY_SALES)
+    monthly_sales_stream(spark, _source(source_dir, "crm_sales_details"), run.warehouse, ckpt).awaitTermination()
+    return run.warehouse.read("gold", MONTHLY_SALES)
 
 
 def stream_orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:

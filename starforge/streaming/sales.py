@@ -11,8 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from starforge.functions import parse_unsigned_id
 from starforge.operators.orphans import find_orphans
 from starforge.plans.silver import clean_sales
+from starforge.sources.warehouse import Warehouse
 from starforge.streaming.sources import read_extract_stream
 
+MONTHLY_SALES = "monthly_sales"
 # Names the folder of each micro-batch of flagged rows.
 BATCH = "batch"
 
@@ -49,7 +51,7 @@ def land_sales_stream(
 def monthly_sales_stream(
     spark: SparkSession,
     source_path: str,
-    target_path: str,
+    warehouse: Warehouse,
     checkpoint_path: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
@@ -58,8 +60,9 @@ def monthly_sales_stream(
 
     The totals live in the checkpointed state store, one entry per calendar
     month, and there is no watermark: a row arriving long after its month
-    still counts there. Each micro-batch rewrites the month table from the
-    state, so a replayed batch writes the same table again.
+    still counts there. Each micro-batch writes the gold table ``monthly_sales``
+    anew from the state and then switches to it, so readers always find a whole
+    table, and a replayed batch writes the same one again.
     """
     raw = read_extract_stream(spark, source_path, "crm_sales_details", max_files_per_trigger)
     lines = clean_sales(raw, None).where(F.col("sls_ord_dt").isNotNull())
@@ -70,7 +73,7 @@ def monthly_sales_stream(
     )
 
     def write_months(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target_path)
+        warehouse.write("gold", MONTHLY_SALES, batch)
 
     writer = (
         totals.writeStream.outputMode("complete")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starforge.plans import quality, reports
+from starforge.plans.context import RunContext
 from starforge.schemas import SILVER_SCHEMAS, raw_schema
 from starforge.sources.warehouse import Warehouse
 from starforge.streaming.customers import ensure_customer_table, latest_customers_stream, newest_per_customer
@@ -51,17 +52,32 @@ def test_land_sales_survives_restart(spark, odd_run, work):
     assert _multiset(got) == _multiset(expected)
 
 
-def test_monthly_totals_count_late_rows_once(spark, odd_run, work):
+def test_monthly_totals_count_late_rows_once(spark, odd_run, work, monkeypatch):
     raw = odd_run.raw["crm_sales_details"]
-    landing, target, ckpt = (os.path.join(work, p) for p in ("landing", "table", "ckpt"))
+    landing, ckpt = os.path.join(work, "landing"), os.path.join(work, "ckpt")
+    warehouse = Warehouse(spark, os.path.join(work, "wh"))
     _land_in_parts(raw, landing, 3)
-    query = monthly_sales_stream(spark, landing, target, ckpt, trigger={"processingTime": "1 second"},
+    query = monthly_sales_stream(spark, landing, warehouse, ckpt, trigger={"processingTime": "1 second"},
                                  max_files_per_trigger=1)
     query.processAllAvailable()
     query.stop()
-    monthly_sales_stream(spark, landing, target, ckpt).awaitTermination()
+    before = warehouse.read("gold", "monthly_sales")
+    months = _multiset(before)
+    raw.limit(50).write.mode("append").parquet(landing)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the switch")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "switch", stop)
+        with pytest.raises(Exception, match="stopped before the switch"):
+            monthly_sales_stream(spark, landing, warehouse, ckpt).awaitTermination()
+    assert _multiset(warehouse.read("gold", "monthly_sales")) == months
+    monthly_sales_stream(spark, landing, warehouse, ckpt).awaitTermination()
+    assert _multiset(before) == months  # what is being read stays readable
+    odd_run = RunContext(spark, {**odd_run.raw, "crm_sales_details": spark.read.parquet(landing)}, odd_run.loaded_at, odd_run.as_of)
     expected = reports.monthly_sales_trend(odd_run).select("order_month", "total_sales", "total_quantity", "lines")
-    assert _multiset(spark.read.parquet(target)) == _multiset(expected)
+    assert _multiset(warehouse.read("gold", "monthly_sales")) == _multiset(expected)
 
 
 def test_orphans_flagged_once(spark, odd_run, work):

@@ -78,3 +78,15 @@ def test_sales_deliveries_count_once(spark, odd_run):
     assert deliveries.append_sales_delivery(run, lines, "b") and deliveries.append_sales_delivery(run, lines, "a")
     assert not deliveries.append_sales_delivery(run, lines.limit(1), "b")
     assert sorted((r.load_id, r["count"]) for r in deliveries.delivered_sales(run).groupBy("load_id").count().collect()) == [("a", 40), ("b", 40)]
+
+
+def test_key_search_writes_only_the_rows_and_shuffles_no_column_digests(spark, monkeypatch):
+    written, grouped = [], []
+    keep, agreements = discovery.materialize, discovery._agreements
+    monkeypatch.setattr(discovery, "materialize", lambda df, label: written.append(df.columns) or keep(df, label))
+    monkeypatch.setattr(discovery, "_agreements", lambda rows, proposed, share: grouped.append((len(proposed), share)) or agreements(rows, proposed, share))
+    df = spark.range(20_000).selectExpr("cast(id % 5000 as string) AS a", "cast(id div 5000 as string) AS b", "cast(id % 7 as string) AS c")
+    assert discovery.minimal_keys(df) == [(("a", "b"), 0), (("a", "c"), 0)]
+    assert written == [["a", "b", "c"]]
+    # All rows are grouped only by sets that a share of them has not ruled out.
+    assert [n for n, share in grouped if share == 1] == [2]

@@ -15,9 +15,9 @@ from __future__ import annotations
 import html
 import json
 import re
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
+from math import isqrt
 
 import pandas as pd
 import pyarrow as pa
@@ -60,8 +60,6 @@ _HELD = 2000
 _LONGEST_TURN = 12
 # Elements inside each other; deeper ones, mostly left open by mistake, count as part of the last, as in browsers.
 _DEEPEST = 512
-# Most cells of a table that aligns two pages' blocks.
-_TABLE_CELLS = 1_000_000
 
 
 def read_blocks(page: str | None) -> list[tuple[str, str, int]]:
@@ -182,41 +180,69 @@ def align(a: list[dict], b: list[dict]) -> list[dict]:
 
 
 def _matches(a: list[str], b: list[str]) -> list[tuple[int, int]]:
-    """Places of equal paths in both lists, in order: as many as possible, or for very long pages the nearest next ones."""
+    """Places of equal paths in both lists, in order and as many as possible."""
     start, end = 0, 0
     while start < min(len(a), len(b)) and a[start] == b[start]:
         start += 1
     while end < min(len(a), len(b)) - start and a[-1 - end] == b[-1 - end]:
         end += 1
-    same = [(k, k) for k in range(start)]
-    n, m = len(a) - start - end, len(b) - start - end
-    if n * m <= _TABLE_CELLS:
-        common = [[0] * (m + 1) for _ in range(n + 1)]
-        for i in range(n - 1, -1, -1):
-            for j in range(m - 1, -1, -1):
-                equal = a[start + i] == b[start + j]
-                common[i][j] = common[i + 1][j + 1] + 1 if equal else max(common[i + 1][j], common[i][j + 1])
-        i = j = 0
-        while i < n and j < m:
-            if a[start + i] == b[start + j]:
-                same.append((start + i, start + j))
-                i, j = i + 1, j + 1
-            elif common[i + 1][j] >= common[i][j + 1]:
-                i += 1
-            else:
-                j += 1
-    else:
-        places: dict[str, list[int]] = {}
-        for j in range(start, start + m):
-            places.setdefault(b[j], []).append(j)
-        j = start
-        for i in range(start, start + n):
-            later = places.get(a[i], [])
-            at = bisect_left(later, j)
-            if at < len(later):
-                same.append((i, later[at]))
-                j = later[at] + 1
-    return same + [(len(a) - k, len(b) - k) for k in range(end, 0, -1)]
+    inner = _longest_common(a[start : len(a) - end], b[start : len(b) - end])
+    return [(k, k) for k in range(start)] + [(start + i, start + j) for i, j in inner] + [(len(a) - k, len(b) - k) for k in range(end, 0, -1)]
+
+
+def _longest_common(a: list[str], b: list[str]) -> list[tuple[int, int]]:
+    """The places of a longest common subsequence.
+
+    For each place in ``a``, the bits of one number say where the common length of what
+    follows grows along ``b``, counted from its end. Only every so many of these numbers
+    are kept, the others worked out again when needed, so long pages take little memory.
+    """
+    n, m = len(a), len(b)
+    places: dict[str, list[int]] = {}
+    for j, path in enumerate(b):
+        places.setdefault(path, []).append(m - 1 - j)
+    every = isqrt(n) + 1
+    full = (1 << m) - 1
+
+    @lru_cache(maxsize=256)
+    def bits(path: str) -> int:
+        marked = bytearray(m // 8 + 1)
+        for at in places.get(path, ()):
+            marked[at >> 3] |= 1 << (at & 7)
+        return int.from_bytes(marked, "little")
+
+    def before(row: int, path: str) -> int:
+        equal = row & bits(path)
+        return ((row + equal) | (row - equal)) & full if equal else row
+
+    kept = {n: full}
+    row = full
+    for i in range(n - 1, -1, -1):
+        row = before(row, a[i])
+        if i % every == 0:
+            kept[i] = row
+    rows: dict[int, int] = {}
+
+    def common(i: int, j: int) -> int:
+        """The common length of ``a[i:]`` and ``b[j:]``."""
+        return m - j - (rows[i] & ((1 << (m - j)) - 1)).bit_count()
+
+    same = []
+    i = j = 0
+    while i < n and j < m:
+        if i + 1 not in rows or i not in rows:
+            last = min(n, i - i % every + every)
+            rows = {last: kept[last]}
+            for k in range(last - 1, i - 1, -1):
+                rows[k] = before(rows[k + 1], a[k])
+        if a[i] == b[j]:
+            same.append((i, j))
+            i, j = i + 1, j + 1
+        elif common(i + 1, j) >= common(i, j + 1):
+            i += 1
+        else:
+            j += 1
+    return same
 
 
 def _joined(x: dict, y: dict) -> dict:

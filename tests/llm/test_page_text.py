@@ -98,3 +98,28 @@ def test_wrappers_do_not_depend_on_the_order_of_pages(spark):
         table = spark.createDataFrame([("h", page) for page in draw.sample(pages, len(pages))], "host string, html string")
         found.add(page_text.infer_wrappers(table.repartition(parts)).first().wrapper)
     assert len(found) == 1
+
+
+def test_alignment_is_the_same_for_pages_of_any_length():
+    def by_table(a, b):
+        common = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i in range(len(a) - 1, -1, -1):
+            for j in range(len(b) - 1, -1, -1):
+                common[i][j] = common[i + 1][j + 1] + 1 if a[i] == b[j] else max(common[i + 1][j], common[i][j + 1])
+        found, i, j = [], 0, 0
+        while i < len(a) and j < len(b):
+            if a[i] == b[j]:
+                found.append((i, j))
+                i, j = i + 1, j + 1
+            elif common[i + 1][j] >= common[i][j + 1]:
+                i += 1
+            else:
+                j += 1
+        return found
+
+    rng = random.Random(5)
+    for n, m, paths in [(0, 4, 2), (1, 1, 2), *((rng.randrange(40), rng.randrange(40), rng.randrange(1, 9)) for _ in range(200)), (1100, 1000, 12)]:
+        # The first and last paths differ, so all of both lists is compared.
+        a = ["a", *(str(rng.randrange(paths)) for _ in range(n)), "a"]
+        b = ["b", *(str(rng.randrange(paths)) for _ in range(m)), "b"]
+        assert page_text._matches(a, b) == by_table(a, b)

@@ -552,7 +552,8 @@ def _fact_lines(run: RunContext, *product_cols: str) -> DataFrame:
     A line joins every current product row of its product key (or none), just
     as the fact does, so row counts and sums equal the fact's. Surrogate keys
     only relabel dimension rows one-to-one, so reports can join on the natural
-    keys and skip the numbering passes.
+    keys and skip the numbering passes. The products, far fewer than the lines,
+    are hashed, so no task has to sort its lines in memory.
     """
     from starforge.plans.gold import current_products_with_categories
 
@@ -565,7 +566,7 @@ def _fact_lines(run: RunContext, *product_cols: str) -> DataFrame:
         F.col("sls_quantity").alias("quantity"),
     )
     products = current_products_with_categories(run.silver("crm_prd_info"), run.silver("erp_px_cat_g1v2"))
-    prod = products.select(F.col("product_key").alias("__pk"), *product_cols)
+    prod = products.select(F.col("product_key").alias("__pk"), *product_cols).hint("shuffle_hash")
     return sales.join(prod, sales["sls_prd_key"] == prod["__pk"], "left").drop("__pk")
 
 

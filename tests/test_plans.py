@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from starforge.plans import refresh, reports
 from starforge.plans.context import RunContext
 from starforge.sources.warehouse import Warehouse
@@ -67,3 +69,9 @@ def test_measure_check_parses_once(odd_run):
     p = plan(quality.sales_measure_check(odd_run))
     filters = [line for line in p.splitlines() if "Filter" in line]
     assert all("RLIKE" not in line for line in filters)
+
+
+@pytest.mark.parametrize("report", ["category_year_pivot"])
+def test_lines_meet_products_without_being_sorted(odd_run, report):
+    p = plan(getattr(reports, report)(odd_run))
+    assert "ShuffledHashJoin" in p and "SortMergeJoin" not in p

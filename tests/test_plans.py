@@ -71,7 +71,7 @@ def test_measure_check_parses_once(odd_run):
     assert all("RLIKE" not in line for line in filters)
 
 
-@pytest.mark.parametrize("report", ["category_year_pivot", "sales_rollup", "product_margin_by_category", "category_sales_share"])
+@pytest.mark.parametrize("report", ["category_year_pivot", "sales_rollup", "product_margin_by_category", "category_sales_share", "product_line_sales"])
 def test_lines_meet_products_without_being_sorted(odd_run, report):
     p = plan(getattr(reports, report)(odd_run))
     assert "ShuffledHashJoin" in p and "SortMergeJoin" not in p

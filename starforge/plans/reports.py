@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.operators.distinct import count_different
 from starforge.operators.running import running_sum
 from starforge.session import materialize
 from starforge.plans import sql_fragments as q
@@ -32,6 +33,11 @@ def _sales(run: RunContext) -> DataFrame:
     return run.silver("crm_sales_details").drop("dwh_create_date")
 
 
+def _line_count(run: RunContext) -> int:
+    """Order lines of the extract; Parquet files tell it without being read."""
+    return run.memo("rows:crm_sales_details", run.raw["crm_sales_details"].count)
+
+
 def _month(col: str):
     return F.trunc(F.col(col), "month")
 
@@ -665,13 +671,17 @@ FROM (SELECT p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
 
 def product_line_sales(run: RunContext) -> DataFrame:
     """Revenue, units, orders and lines by product line and order year."""
-    f = _fact_with_products(run, "product_line")
-    return f.groupBy("product_line", F.year("order_date").cast("int").alias("order_year")).agg(
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
-        F.countDistinct("order_number").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-    )
+    f = _fact_with_products(run, "product_line").select(
+        "product_line",
+        F.year("order_date").cast("int").alias("order_year"),
+        "order_number",
+        F.col("sales_amount").alias("total_sales"),
+        F.col("quantity").alias("total_quantity"),
+        F.lit(1).cast("bigint").alias("lines"),
+    )
+    sums = {name: F.sum(name) for name in ("total_sales", "total_quantity", "lines")}
+    counted = count_different(f, ["product_line", "order_year"], {"orders": "order_number"}, sums, _line_count(run))
+    return counted.select("product_line", "order_year", "total_sales", "total_quantity", "orders", "lines")
 
 
 PRODUCT_LINE_SALES_SQL = GOLD_CTES + """

@@ -3,6 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starforge.operators import distinct
 from starforge.operators.neighbors import shift_within_keys
 from starforge.operators.positions import position_rows
 from starforge.operators.running import running_sum
@@ -101,3 +102,14 @@ def test_table_helpers(spark):
     assert kept == [None, dt.date(1900, 1, 1)]
     stamped = add_load_timestamp(df, dt.datetime(2027, 1, 1))
     assert dict(stamped.dtypes)["dwh_create_date"] == "timestamp_ntz"
+
+
+def test_different_values_are_counted_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", 50)
+    # Made-up rows with missing groups, values and measures.
+    rows = [(i % 3 or None, str(i % 17) if i % 5 else None, i % 11 if i % 7 else None, i if i % 4 else None) for i in range(600)]
+    df = spark.createDataFrame(rows, "g int, a string, b bigint, total bigint")
+    want = df.groupBy("g").agg(F.countDistinct("a"), F.countDistinct("b"), F.sum("total")).collect()
+    for small in (True, False):
+        got = distinct.count_different(df, ["g"], {"a": "a", "b": "b"}, {"total": F.sum("total")}, 600, small)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want), key=str)

@@ -1,16 +1,24 @@
 """Physical plan shapes that matter at scale."""
 
 import os
+import re
 import tempfile
 
 import pytest
 
-from starforge.plans import refresh, reports
+from starforge.operators import distinct
+from starforge.plans import profiling, quality, refresh, reports
 from starforge.plans.context import RunContext
 from starforge.sources.warehouse import Warehouse
 from tests.helpers import AS_OF, LOADED_AT
 
 
+@pytest.fixture(scope="module")
+def odd_run(spark, odd_dir):
+    """A run whose plans start from the extracts, whatever other tests have written."""
+    return RunContext.from_session(spark, odd_dir)
+
+
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -75,3 +83,13 @@ def test_measure_check_parses_once(odd_run):
 def test_lines_meet_products_without_being_sorted(odd_run, report):
     p = plan(getattr(reports, report)(odd_run))
     assert "ShuffledHashJoin" in p and "SortMergeJoin" not in p
+
+
+@pytest.mark.parametrize(
+    "report", ["product_line_sales"]
+)
+def test_rows_are_dealt_out_before_different_ones_are_gathered(odd_run, report, monkeypatch):
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", 100)
+    df = getattr(profiling if report == "duplicate_raw_rows" else reports, report)(odd_run)
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan(df))]
+    assert max(tasks, default=0) >= odd_run.raw["crm_sales_details"].count() // 100

@@ -220,15 +220,22 @@ GROUP BY y
 
 def order_summary(run: RunContext) -> DataFrame:
     """One row per order: lines, distinct products, units, revenue, order date, last ship date, customers."""
-    s = _sales(run)
-    return s.groupBy(F.col("sls_ord_num").alias("order_number")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.countDistinct("sls_prd_key").alias("distinct_products"),
-        F.sum("sls_quantity").alias("total_quantity"),
-        F.sum("sls_sales").alias("total_sales"),
-        F.min("sls_ord_dt").alias("order_date"),
-        F.max("sls_ship_dt").alias("last_ship_date"),
-        F.countDistinct("sls_cust_id").alias("customer_ids"),
+    lines = _sales(run).select(
+        F.col("sls_ord_num").alias("order_number"),
+        "sls_prd_key",
+        "sls_cust_id",
+        F.lit(1).cast("bigint").alias("lines"),
+        F.col("sls_quantity").alias("total_quantity"),
+        F.col("sls_sales").alias("total_sales"),
+        F.col("sls_ord_dt").alias("order_date"),
+        F.col("sls_ship_dt").alias("last_ship_date"),
+    )
+    measures = {name: F.sum(name) for name in ("lines", "total_quantity", "total_sales")}
+    measures |= {"order_date": F.min("order_date"), "last_ship_date": F.max("last_ship_date")}
+    values = {"distinct_products": "sls_prd_key", "customer_ids": "sls_cust_id"}
+    orders = count_different(lines, ["order_number"], values, measures, _line_count(run), small_groups=True)
+    return orders.select(
+        "order_number", "lines", "distinct_products", "total_quantity", "total_sales", "order_date", "last_ship_date", "customer_ids"
     )
 
 

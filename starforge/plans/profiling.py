@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starforge.operators.distinct import deal_rows
 from starforge.plans.context import RunContext
 from starforge.schemas import RAW_COLUMNS, RAW_TABLES
 
@@ -89,13 +90,14 @@ def approx_column_cardinality(run: RunContext, rsd: float = 0.01) -> DataFrame:
 def duplicate_raw_rows(run: RunContext) -> DataFrame:
     """Per raw table: rows, different rows, repeated rows and rows that occur more than once.
 
-    Rows are grouped on all columns (NULL equal to NULL); the group counts
-    combine map-side before the shuffle.
+    Rows are grouped on all columns (NULL equal to NULL). As most of them differ,
+    they are dealt out before they are counted, so no task holds more than its
+    share, however large the table is.
     """
     parts = []
     for table in RAW_TABLES:
         df = run.raw[table]
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        groups = deal_rows(df, df.count(), *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         parts.append(
             groups.agg(
                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),

@@ -899,20 +899,19 @@ def product_sales_summary(run: RunContext) -> DataFrame:
     from starforge.functions import product_code_of
 
     catalogue = run.raw["crm_prd_info"].select(product_code_of(F.col("prd_key")).alias("product_key")).where("product_key IS NOT NULL").distinct()
-    sales = (
-        _sales(run)
-        .where(F.col("sls_prd_key").isNotNull())
-        .groupBy(F.col("sls_prd_key").alias("product_key"))
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.countDistinct("sls_ord_num").alias("orders"),
-            F.countDistinct("sls_cust_id").alias("customers"),
-            F.sum("sls_quantity").alias("total_quantity"),
-            F.sum("sls_sales").alias("total_sales"),
-            F.min("sls_ord_dt").alias("first_sale_date"),
-            F.max("sls_ord_dt").alias("last_sale_date"),
-        )
+    lines = _sales(run).where(F.col("sls_prd_key").isNotNull()).select(
+        F.col("sls_prd_key").alias("product_key"),
+        "sls_ord_num",
+        "sls_cust_id",
+        F.lit(1).cast("bigint").alias("lines"),
+        F.col("sls_quantity").alias("total_quantity"),
+        F.col("sls_sales").alias("total_sales"),
+        F.col("sls_ord_dt").alias("first_sale_date"),
+        F.col("sls_ord_dt").alias("last_sale_date"),
     )
+    measures = {name: F.sum(name) for name in ("lines", "total_quantity", "total_sales")}
+    measures |= {"first_sale_date": F.min("first_sale_date"), "last_sale_date": F.max("last_sale_date")}
+    sales = count_different(lines, ["product_key"], {"orders": "sls_ord_num", "customers": "sls_cust_id"}, measures, _line_count(run))
     joined = catalogue.withColumn("in_catalogue", F.lit(True)).join(sales, "product_key", "full")
     return joined.select(
         "product_key",

@@ -297,13 +297,17 @@ FROM s WHERE sls_ship_dt > sls_due_dt
 def monthly_sales_trend(run: RunContext) -> DataFrame:
     """Per order month: revenue, units, distinct customers, orders and lines."""
     s = _sales(run).where(F.col("sls_ord_dt").isNotNull())
-    return s.groupBy(_month("sls_ord_dt").alias("order_month")).agg(
-        F.sum("sls_sales").alias("total_sales"),
-        F.sum("sls_quantity").alias("total_quantity"),
-        F.countDistinct("sls_cust_id").alias("customers"),
-        F.countDistinct("sls_ord_num").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
+    lines = s.select(
+        _month("sls_ord_dt").alias("order_month"),
+        "sls_cust_id",
+        "sls_ord_num",
+        F.col("sls_sales").alias("total_sales"),
+        F.col("sls_quantity").alias("total_quantity"),
+        F.lit(1).cast("bigint").alias("lines"),
     )
+    sums = {name: F.sum(name) for name in ("total_sales", "total_quantity", "lines")}
+    months = count_different(lines, ["order_month"], {"orders": "sls_ord_num", "customers": "sls_cust_id"}, sums, _line_count(run))
+    return months.select("order_month", "total_sales", "total_quantity", "customers", "orders", "lines")
 
 
 MONTHLY_SALES_TREND_SQL = SALES_CTE + """

@@ -86,7 +86,7 @@ def test_lines_meet_products_without_being_sorted(odd_run, report):
 
 
 @pytest.mark.parametrize(
-    "report", ["product_line_sales", "order_summary", "duplicate_raw_rows", "product_sales_summary"]
+    "report", ["product_line_sales", "order_summary", "duplicate_raw_rows", "product_sales_summary", "monthly_sales_trend"]
 )
 def test_rows_are_dealt_out_before_different_ones_are_gathered(odd_run, report, monkeypatch):
     monkeypatch.setattr(distinct, "ROWS_PER_TASK", 100)

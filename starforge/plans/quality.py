@@ -28,6 +28,7 @@ from starforge.plans.silver import (
     conformed_demographic_id,
     conformed_location_id,
 )
+from starforge.session import materialize
 
 OLDEST_PLAUSIBLE_BIRTHDATE = "1924-01-01"
 
@@ -131,20 +132,21 @@ WHERE conformed_cid IS NOT NULL
 
 
 def flag_missing_references(fact: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Fact rows with ``missing_product`` / ``missing_customer`` flags; rows with no flag set are dropped."""
-    prods = dim_products.select(F.col("product_number").alias("__pn")).distinct().withColumn("__hp", F.lit(True))
-    custs = dim_customers.select(F.col("customer_key").alias("__ck")).distinct().withColumn("__hc", F.lit(True))
-    flagged = fact.join(prods, fact["product_number"] == prods["__pn"], "left").join(
-        custs, fact["customer_key"] == custs["__ck"], "left"
-    )
-    return (
-        flagged.select(
-            *[fact[c] for c in fact.columns],
-            F.col("__hp").isNull().alias("missing_product"),
-            F.col("__hc").isNull().alias("missing_customer"),
-        )
-        .where(F.col("missing_product") | F.col("missing_customer"))
-    )
+    """Fact rows with ``missing_product`` / ``missing_customer`` flags; rows with no flag set are dropped.
+
+    The numbers that a dimension lacks are found among the fact's different
+    numbers first. They are few or none in a sound warehouse, so the fact's rows
+    can meet them without being moved.
+    """
+    flags = {}
+    for flag, dimension, key in (("missing_product", dim_products, "product_number"), ("missing_customer", dim_customers, "customer_key")):
+        unknown = fact.select(key).where(F.col(key).isNotNull()).distinct().join(dimension.select(key), key, "left_anti")
+        flags[flag] = key, materialize(unknown.select(F.col(key).alias(f"__{flag}")), "unknown-references")
+    flagged = fact
+    for flag, (key, unknown) in flags.items():
+        flagged = flagged.join(unknown, F.col(key) == F.col(f"__{flag}"), "left")
+    missing = [(F.col(key).isNull() | F.col(f"__{flag}").isNotNull()).alias(flag) for flag, (key, _) in flags.items()]
+    return flagged.select(*fact.columns, *missing).where(F.col("missing_product") | F.col("missing_customer"))
 
 
 def fact_foreign_key_check(run: RunContext) -> DataFrame:

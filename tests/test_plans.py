@@ -93,3 +93,12 @@ def test_rows_are_dealt_out_before_different_ones_are_gathered(odd_run, report,
     df = getattr(profiling if report == "duplicate_raw_rows" else reports, report)(odd_run)
     tasks = [int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan(df))]
     assert max(tasks, default=0) >= odd_run.raw["crm_sales_details"].count() // 100
+
+
+def test_sound_references_do_not_move_the_fact(spark):
+    # Made-up keys: product 7 and customer 9 are in no dimension.
+    fact = spark.createDataFrame([(1, 1), (7, 1), (1, 9), (None, 1), (7, None)], "product_number bigint, customer_key bigint")
+    products, customers = spark.range(5).toDF("product_number"), spark.range(5).toDF("customer_key")
+    found = quality.flag_missing_references(fact, products, customers)
+    assert {tuple(r) for r in found.collect()} == {(7, 1, True, False), (1, 9, False, True), (None, 1, True, False), (7, None, True, True)}
+    assert "hashpartitioning" not in plan(found)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starforge.functions import parse_iso_date
+from starforge.operators.lookup import sent_if_small
 from starforge.operators.table_ops import RetypeError, add_load_timestamp, retype_column, update_where
 from starforge.plans import gold as gold_sql
 from starforge.plans import quality
@@ -233,7 +234,7 @@ def write_gold_layer(run: RunContext) -> dict[str, DataFrame]:
         }
     )
     written = {name: wh.staged("gold", name, version) for name, version in versions.items()}
-    fact = build_fact_sales(run.silver("crm_sales_details"), written["dim_products"], written["dim_customers"])
+    fact = build_fact_sales(run.silver("crm_sales_details"), sent_if_small(written["dim_products"]), written["dim_customers"])
     versions["fact_sales"] = wh.stage("gold", "fact_sales", fact)
     written["fact_sales"] = wh.staged("gold", "fact_sales", versions["fact_sales"])
     wh.switch("gold", versions)

@@ -9,6 +9,7 @@ import pytest
 from starforge.operators import distinct
 from starforge.plans import profiling, quality, refresh, reports
 from starforge.plans.context import RunContext
+from starforge.schemas import RAW_TABLES
 from starforge.sources.warehouse import Warehouse
 from tests.helpers import AS_OF, LOADED_AT
 
@@ -102,3 +103,27 @@ def test_sound_references_do_not_move_the_fact(spark):
     found = quality.flag_missing_references(fact, products, customers)
     assert {tuple(r) for r in found.collect()} == {(7, 1, True, False), (1, 9, False, True), (None, 1, True, False), (7, None, True, True)}
     assert "hashpartitioning" not in plan(found)
+
+
+@pytest.fixture(scope="module")
+def written_run(spark, odd_run):
+    """A written warehouse and the plans of what was staged in it, while Spark broadcasts nothing by size."""
+    wh, plans, stage = Warehouse(spark, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "wh")), {}, Warehouse.stage
+
+    def noted(self, layer, name, df, *args):
+        plans[layer, name] = plan(df)
+        return stage(self, layer, name, df, *args)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "stage", noted)
+        threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        run = RunContext(spark, {t: wh.write("raw", t, odd_run.raw[t]) for t in RAW_TABLES}, LOADED_AT, AS_OF, wh)
+        refresh.write_silver_layer(run)
+        refresh.write_gold_layer(run)
+        yield run, plans
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_fact_lines_do_not_move_to_meet_products(written_run):
+    assert "hashpartitioning(sls_prd_key" not in written_run[1]["gold", "fact_sales"]

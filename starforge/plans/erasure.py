@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import parse_unsigned_id
+from starforge.operators.lookup import sent_if_small
 from starforge.plans.context import RunContext
 from starforge.plans.gold import integrate_customers
 from starforge.plans.silver import conformed_demographic_id, conformed_location_id
@@ -38,7 +39,8 @@ def erase_customers(run: RunContext, requests: DataFrame) -> DataFrame:
     ``Warehouse.outdated`` names to the storage's clean-up.
     """
     wh = run.warehouse
-    people = materialize(_people(wh, requests), "erasure")
+    written = materialize(_people(wh, requests), "erasure")
+    people = sent_if_small(written)
     before = _counts(wh)
     try:
         for layer in ("gold", "typed", "silver", "raw"):
@@ -49,7 +51,7 @@ def erase_customers(run: RunContext, requests: DataFrame) -> DataFrame:
         for name in GOLD_TABLES:
             wh.publish(name)
     finally:
-        discard(people)
+        discard(written)
     after = _counts(wh)
     report = [
         (name, before[name][0], before[name][0] - after[name][0], before[name][1] - after[name][1], after[name][0]) for name in REPORTED

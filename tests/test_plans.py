@@ -9,6 +9,7 @@ import pytest
 from starforge.operators import distinct
 from starforge.plans import profiling, quality, refresh, reports
 from starforge.plans.context import RunContext
+from starforge.plans.erasure import erase_customers
 from starforge.schemas import RAW_TABLES
 from starforge.sources.warehouse import Warehouse
 from tests.helpers import AS_OF, LOADED_AT
@@ -127,3 +128,10 @@ def written_run(spark, odd_run):
 
 def test_fact_lines_do_not_move_to_meet_products(written_run):
     assert "hashpartitioning(sls_prd_key" not in written_run[1]["gold", "fact_sales"]
+
+
+def test_sales_do_not_move_to_lose_their_customers(spark, written_run):
+    run, plans = written_run
+    erase_customers(run, spark.createDataFrame([(10001,)], "customer_id bigint"))
+    for table in (("raw", "crm_sales_details"), ("silver", "crm_sales_details"), ("gold", "fact_sales")):
+        assert "hashpartitioning" not in plans[table]

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Entries of a task's lookup tables before they start anew.
 _CACHED = 120_000
+# Bytes of a batch whose results a task works out before it hands them on.
+_BYTES_AT_ONCE = 1_000_000
 
 
 class Vocabulary:
@@ -235,6 +237,14 @@ def read_rank_file(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that results are handed on before they add up in memory."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * _BYTES_AT_ONCE // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def encode_texts(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``(id, ids)``: the token ids of each row's whole text, without special tokens.
 
@@ -244,7 +254,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = _splitter(rank_file, pattern)
-        for batch in batches:
+        for batch in _in_parts(batches):
             rows = [splitter.encode(text.as_py() or "") for text in batch.column(1)]
             offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
@@ -263,7 +273,7 @@ def decode_ids(encoded: DataFrame, rank_file: bytes) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = {rank: token for token, rank in _ranks(rank_file).items()}.__getitem__
-        for batch in batches:
+        for batch in _in_parts(batches):
             data = [b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(data, pa.binary())], ["id", "ids", "data"])
 

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -37,6 +38,19 @@ def test_ids_equal_library_and_decode_to_the_text(spark, rank_file, reference):
     assert byte_pairs.encode_texts(docs.limit(0), rank_file).count() == 0
 
 
+def test_large_batches_are_handed_on_in_parts(spark, rank_file, monkeypatch):
+    # The functions that tasks run, applied to one batch of 10 MB.
+    docs = spark.createDataFrame([], "doc_id long, text string, id long, ids array<int>")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, function, schema: function)
+    encode, decode = byte_pairs.encode_texts(docs, rank_file), byte_pairs.decode_ids(docs, rank_file)
+    texts = [f"{i} " + "word " * 2_000 for i in range(1_000)]
+    parts = list(encode(iter([pa.record_batch({"id": pa.array(range(1_000)), "text": pa.array(texts)})])))
+    whole = pa.Table.from_batches(parts).combine_chunks().to_batches()
+    back = list(decode(iter(whole)))
+    assert max(p.num_rows for p in parts) <= 100 and max(p.num_rows for p in back) <= 200
+    assert [data.decode() for p in back for data in p["data"].to_pylist()] == texts
+
+
 def test_every_character_class_splits_like_the_library(rank_file, reference):
     encode = byte_pairs.Splitter(byte_pairs.load_vocabulary(rank_file), byte_pairs.SPLIT_PATTERN).encode
     for start in range(0, 0x30000, 64):

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -256,3 +257,13 @@ def test_writers_of_one_layer_keep_each_others_tables(spark, work):
     wh = Warehouse(spark, os.path.join(work, "writers"))
     refresh.run_concurrently({f"t{i}": (lambda i=i: wh.write("silver", f"t{i}", spark.range(i))) for i in range(6)})
     assert [wh.read("silver", f"t{i}").count() for i in range(6)] == list(range(6))
+
+
+def test_deliveries_that_arrive_together_all_count(spark, work):
+    wh = Warehouse(spark, os.path.join(work, "together"))
+    with ThreadPoolExecutor(6) as pool:
+        for new in (True, False):
+            sent = pool.map(lambda n: wh.deliver("raw", "parcels", spark.range(n, n + 1), f"load-{n}"), range(6))
+            assert list(sent) == [new] * 6
+    assert sorted(r.id for r in wh.read("raw", "parcels").collect()) == list(range(6))
+    assert spark.table("raw.parcels").count() == 6
